@@ -1,0 +1,29 @@
+"""Size checks that guard explicit broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size of a side that is broadcast on request.
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_size(df: DataFrame) -> int:
+    """Catalyst's size estimate for ``df`` in bytes, read from the optimized plan.
+
+    For file scans the estimate starts at the files' size and filters never
+    raise it, so it bounds what a broadcast would ship.
+    """
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    size = stats.sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
+
+    Larger inputs are left to the planner, which shuffles them (and AQE may
+    still broadcast them once their runtime size is known).
+    """
+    return F.broadcast(df) if estimated_size(df) <= limit else df
