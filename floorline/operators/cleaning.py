@@ -95,12 +95,23 @@ def filter_modified_since(items: DataFrame, since, inclusive: bool = False) -> D
     return items.where(modified >= bound if inclusive else modified > bound)
 
 
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """Keep the computed columns of ``df`` computed once per row.
+
+    A filter on parsed columns would otherwise be pushed below the projection
+    that parses them, with every reference replaced by the whole parsing
+    expression, so each timestamp would be parsed several times per row. A
+    one-element generator is a boundary that filters are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_items(items: DataFrame) -> DataFrame:
     """Typed view of raw items: the parsed fields next to the verbatim ones."""
     started = parse_day_first_timestamp(_col(items, "Data"), _col(items, "Hora"))
     ended = parse_day_first_timestamp(_col(items, "DataSaida"), _col(items, "HoraSaida"))
     verbatim = [n for n in LIST_FIELDS if n not in ("Modified", "Created")]
-    return items.select(
+    typed = items.select(
         *[_col(items, n).alias(n) for n in verbatim],
         clean_order_barcode(_col(items, "OrdemProducao")).alias("order_id"),
         numeric_text(_col(items, "Quantidade")).alias("quantity"),
@@ -110,6 +121,7 @@ def parse_items(items: DataFrame) -> DataFrame:
         parse_utc_instant(_col(items, "Modified")).alias("modified"),
         _col(items, "Created").alias("created"),
     ).withColumn("elapsed_seconds", F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")))
+    return _evaluated_once(typed)
 
 
 def _closed_valid(max_hours: float, max_quantity: float, max_id_length: int) -> Column:

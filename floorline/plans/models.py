@@ -38,7 +38,10 @@ def merge_feed(stored_items: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Only revisions modified at or after the stored high-water mark take part
     (the mark is a one-row aggregate, joined as a single broadcast row); the
-    rest could never win. Re-applying a page changes nothing.
+    rest could never win. Re-applying a page changes nothing. The stored
+    items need not be one per ID yet: the winner is a maximum over a total
+    order, so deduplicating before or after the union gives the same rows,
+    and doing it once after the union costs a single shuffle.
     """
     mark = F.broadcast(cleaning.high_water_mark(stored_items))
     modified = cleaning.parse_utc_instant(F.col("Modified"))
@@ -90,7 +93,7 @@ class ShopFloorModels:
     @cached_property
     def merged_items(self) -> DataFrame:
         """Raw items after applying the change feed to the snapshot."""
-        return merge_feed(self.snapshot_items, feed_revisions(self.pages))
+        return merge_feed(self.snapshot, feed_revisions(self.pages))
 
     @cached_property
     def work_log(self) -> DataFrame:
