@@ -33,7 +33,7 @@ def feed_day(pages: DataFrame, utc_offset_hours: int = FLOOR_UTC_OFFSET) -> Data
     return pages.agg(local_date_of_instant(F.min("fetched_at"), utc_offset_hours).alias("day"))
 
 
-def merge_feed(stored_items: DataFrame, revisions: DataFrame) -> DataFrame:
+def merge_feed(stored_items: DataFrame, revisions: DataFrame, since_mark: bool = True) -> DataFrame:
     """Stored raw items upserted with feed revisions: one winning revision per item ID.
 
     Only revisions modified at or after the stored high-water mark take part
@@ -42,7 +42,13 @@ def merge_feed(stored_items: DataFrame, revisions: DataFrame) -> DataFrame:
     items need not be one per ID yet: the winner is a maximum over a total
     order, so deduplicating before or after the union gives the same rows,
     and doing it once after the union costs a single shuffle.
+
+    The mark assumes revisions arrive in time order, as a polled feed
+    delivers them. Without ``since_mark`` every revision takes part and the
+    result does not depend on the order in which revisions are applied.
     """
+    if not since_mark:
+        return cleaning.latest_revision(stored_items.unionByName(revisions))
     mark = F.broadcast(cleaning.high_water_mark(stored_items))
     modified = cleaning.parse_utc_instant(F.col("Modified"))
     recent = (revisions.join(mark, F.col("mark").isNull() | (modified >= F.col("mark")), "inner")
