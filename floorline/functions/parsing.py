@@ -25,8 +25,9 @@ def parse_day_first_timestamp(date_text: Column, time_text: Column) -> Column:
     ``timestamp_ntz`` and does not depend on the session time zone.
     """
     text = F.concat(date_text, F.lit(" "), time_text)
-    part = [F.regexp_extract(text, DAY_FIRST_PATTERN, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = part
+    # The pattern guarantees six numeric parts; get and try_cast never raise.
+    parts = F.split(text, "[/ :]")
+    day, month, year, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
     parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     return F.when(text.rlike(DAY_FIRST_PATTERN) & (second < 60) & (minute < 60), parsed)
 

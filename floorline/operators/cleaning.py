@@ -66,16 +66,16 @@ def revision_order(df: DataFrame) -> Column:
 def latest_revision(items: DataFrame) -> DataFrame:
     """One raw revision per item ``ID``: the winner of :func:`revision_order`.
 
-    A hash aggregate keyed by ``ID`` with a partial (map-side) max, so every
-    item's revisions meet in one task after one shuffle and exact copies
-    collapse before it.
+    The rank itself carries the twelve field values, so the winner's rank is
+    the winning row. Item IDs are nearly unique (a few revisions each), so a
+    map-side partial maximum would shrink nothing and only sort every input
+    row before the shuffle; the rows are shuffled by ID first and reduced
+    once, in parallel, after it.
     """
-    rows = items.select(_col(items, "ID").alias("_key"),
-                        F.struct(revision_order(items).alias("rank"),
-                                 F.struct(*[_col(items, n).alias(n) for n in LIST_FIELDS]).alias("row")
-                                 ).alias("_candidate"))
-    best = rows.groupBy("_key").agg(F.max("_candidate").alias("_best"))
-    return best.select(*[F.col("_best.row")[n].alias(n) for n in LIST_FIELDS])
+    items = items.repartition(_col(items, "ID"))
+    ranked = items.select(_col(items, "ID").alias("_key"), revision_order(items).alias("_rank"))
+    best = ranked.groupBy("_key").agg(F.max("_rank").alias("_best"))
+    return best.select(*[F.col("_best")[f"f_{i:02d}"].alias(n) for i, n in enumerate(LIST_FIELDS)])
 
 
 def high_water_mark(items: DataFrame) -> DataFrame:
@@ -146,11 +146,12 @@ def spans_lunch(started: Column, ended: Column, lunch_start: int = LUNCH_START,
 
 def clean_work_log(items: DataFrame, max_hours: float = 24, max_quantity: float = 10000,
                    max_id_length: int = 7, lunch_start: int = LUNCH_START,
-                   lunch_end: int = LUNCH_END) -> DataFrame:
+                   lunch_end: int = LUNCH_END, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validated work entries, one per input item (items should be one per ID).
 
     Columns: order_id, quantity, started_at, ended_at, hours, item_id,
-    modified, created. ``hours`` is NULL for open entries.
+    modified, created, then the raw list fields named in ``keep`` (such as
+    ``Celula``). ``hours`` is NULL for open entries.
     """
     parsed = parse_items(items)
     closed = _closed_valid(max_hours, max_quantity, max_id_length)
@@ -159,7 +160,7 @@ def clean_work_log(items: DataFrame, max_hours: float = 24, max_quantity: float
     return (parsed.where(closed | _open_entry())
             .select("order_id", "quantity", "started_at", "ended_at",
                     F.when(closed & lunch, hours - F.lit(1.0)).otherwise(hours).alias("hours"),
-                    "item_id", "modified", "created"))
+                    "item_id", "modified", "created", *keep))
 
 
 REJECT_REASONS = ("no_duration", "over_24h", "quantity_over_limit", "order_id_too_long")

@@ -96,6 +96,11 @@ class ShopFloorModels:
         """Clean work log of the snapshot alone (what a full load stores)."""
         return cleaning.clean_work_log(self.snapshot_items)
 
+    @cached_property
+    def snapshot_log_with_cell(self) -> DataFrame:
+        """Clean snapshot log that keeps the free-typed work-cell label."""
+        return cleaning.clean_work_log(self.snapshot_items, keep=("Celula",))
+
     @cached_property
     def merged_items(self) -> DataFrame:
         """Raw items after applying the change feed to the snapshot."""

@@ -9,11 +9,13 @@ into a fresh folder under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from floorline.operators import erp, marts, quality, staging
+from floorline.operators import calendar, estimates, intervals, marts, quality, reports, robust
+from floorline.operators import models as learned
 from floorline.plans import erp_jobs, worklog_jobs
 from floorline.plans.models import ShopFloorModels
-from floorline.session import new_run_dir
+from floorline.session import new_run_dir, shared_dir
 from floorline.sources.store import TableStore
 from floorline.sources.worklog import page_items as flatten_pages
 
@@ -193,3 +195,166 @@ def daily_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     worklog_jobs.incremental_upsert(models.pages, store)
     return erp_jobs.refresh_models(spark, models, store)
 
+
+
+# ---- reports ------------------------------------------------------------------
+
+def order_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.order_progress(m.orders, m.known)
+
+
+def orders_past_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.orders_past_due(m.latest_orders, m.as_of)
+
+
+def order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.order_lead_time(m.orders, m.known)
+
+
+def orders_without_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.orders_without_work(m.orders, m.known)
+
+
+def work_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.work_without_order(m.work_log, m.orders)
+
+
+def stale_open_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.stale_open_entries(m.known, m.as_of)
+
+
+def open_work_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.open_work_forecast(m.known, m.orders, m.cycle)
+
+
+def planner_cell_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.planner_cell_workload(ShopFloorModels(spark, data_dir).order_lines)
+
+
+def cell_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cell_daily_output(ShopFloorModels(spark, data_dir).snapshot_log_with_cell)
+
+
+def product_line_monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.product_line_monthly_output(m.produced, m.orders)
+
+
+def product_monthly_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_monthly_cycle_time(ShopFloorModels(spark, data_dir).produced)
+
+
+def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products_by_month(ShopFloorModels(spark, data_dir).produced)
+
+
+def hourly_output_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_output_profile(ShopFloorModels(spark, data_dir).known)
+
+
+def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.double_entries(ShopFloorModels(spark, data_dir).work_log)
+
+
+def slow_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slow_intervals(ShopFloorModels(spark, data_dir).detail)
+
+
+def rolling_7day_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.rolling_7day_output(m.known, m.as_of)
+
+
+def output_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return reports.output_year_over_year(m.known, m.as_of)
+
+
+# ---- calendar ------------------------------------------------------------------
+
+def _spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.date_spine(spark, ShopFloorModels(spark, data_dir).as_of)
+
+
+def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_days(_spine(spark, data_dir))
+
+
+def calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_weeks(_spine(spark, data_dir))
+
+
+def calendar_iso_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_iso_weeks(_spine(spark, data_dir))
+
+
+def calendar_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_periods(_spine(spark, data_dir))
+
+
+def calendar_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.calendar_prior_year(_spine(spark, data_dir))
+
+
+# ---- interval analytics and estimates -------------------------------------------
+
+def order_busy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.order_busy_spans(ShopFloorModels(spark, data_dir).work_log)
+
+
+def order_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.order_peak_concurrency(ShopFloorModels(spark, data_dir).work_log)
+
+
+def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_daily_distinct_orders(ShopFloorModels(spark, data_dir).work_log)
+
+
+def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_cycle_time_quantiles(ShopFloorModels(spark, data_dir).produced)
+
+
+def approx_heavy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.heavy_orders(ShopFloorModels(spark, data_dir).work_log)
+
+
+def robust_product_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return robust.robust_cycle_time(ShopFloorModels(spark, data_dir).produced)
+
+
+def cycle_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = ShopFloorModels(spark, data_dir)
+    return learned.predict_cycle_time(m.cycle, m.table("produtos"))
+
+
+def daily_output_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven days of units per work cell after the last clock-in day of the snapshot."""
+    m = ShopFloorModels(spark, data_dir)
+    log = m.snapshot_log_with_cell
+    last_day = log.agg(F.max(F.to_date("started_at")).alias("d")).first()["d"]
+    return learned.forecast_daily_output(log, last_day)
+
+
+def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four result sets as (feed, row) pairs, each row as JSON text."""
+    m = ShopFloorModels(spark, data_dir)
+    feeds = {
+        "output_today": marts.quantity_today(m.today),
+        "in_progress_forecast": marts.current_order_forecast(m.known, m.orders, m.cycle, m.as_of),
+        "finished_today": m.today,
+        "weekly_series": marts.weekly_output_for_year(m.weekly, m.as_of.year),
+    }
+    parts = [df.select(F.lit(name).alias("feed"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in feeds.items()]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
