@@ -55,6 +55,35 @@ MODELS: dict[str, tuple[str, dict[str, str], tuple[str, ...]]] = {
     "check_order_unique": ("check_order_unique", {}, ("snapshot_log",)),
     "check_quantity_accepted": ("check_quantity_accepted", {}, ("snapshot_log",)),
     "catalog_missing_lookups": ("catalog_missing_lookups", {}, ()),
+    "order_progress": ("order_progress", {}, ("order_dimension", "known_order_intervals")),
+    "orders_past_due": ("orders_past_due", {}, ("latest_order_rows", "as_of")),
+    "order_lead_time": ("order_lead_time", {}, ("order_dimension", "known_order_intervals")),
+    "orders_without_work": ("orders_without_work", {}, ("order_dimension", "known_order_intervals")),
+    "work_without_order": ("work_without_order", {}, ("work_log", "order_dimension")),
+    "stale_open_entries": ("stale_open_entries", {}, ("known_order_intervals", "as_of")),
+    "open_work_forecast": ("open_work_forecast", {},
+                           ("known_order_intervals", "order_dimension", "product_cycle_time")),
+    "planner_cell_workload": ("planner_cell_workload", {}, ("erp_order_lines",)),
+    "snapshot_log_cells": ("snapshot_log_cells", {}, ("snapshot_parsed",)),
+    "cell_daily_output": ("cell_daily_output", {}, ("snapshot_log_cells",)),
+    "product_line_monthly_output": ("product_line_monthly_output", {},
+                                    ("orders_produced", "order_dimension")),
+    "product_monthly_cycle_time": ("product_monthly_cycle_time", {}, ("orders_produced",)),
+    "top_products_by_month": ("top_products_by_month", {}, ("orders_produced",)),
+    "hourly_output_profile": ("hourly_output_profile", {}, ("known_order_intervals",)),
+    "double_entries": ("double_entries", {}, ("work_log",)),
+    "slow_intervals": ("slow_intervals", {}, ("interval_plan_detail",)),
+    "daily_totals": ("daily_totals", {}, ("known_order_intervals", "as_of")),
+    "rolling_7day_output": ("rolling_7day_output", {}, ("daily_totals", "as_of")),
+    "output_year_over_year": ("output_year_over_year", {}, ("daily_totals",)),
+    "calendar_spine": ("calendar_spine", {}, ("as_of",)),
+    "calendar_days": ("calendar_days", {}, ("calendar_spine",)),
+    "calendar_weeks": ("calendar_weeks", {}, ("calendar_spine",)),
+    "calendar_iso_weeks": ("calendar_iso_weeks", {}, ("calendar_spine",)),
+    "calendar_periods": ("calendar_periods", {}, ("calendar_spine",)),
+    "calendar_prior_year": ("calendar_prior_year", {}, ("calendar_spine",)),
+    "order_busy_spans": ("order_busy_spans", {}, ("work_log",)),
+    "order_peak_concurrency": ("order_peak_concurrency", {}, ("work_log",)),
 }
 
 # Named job -> the model whose rows it returns.
@@ -93,5 +122,6 @@ def reference_sql(query: str) -> str:
 def reference_queries() -> list[str]:
     """Every named job that has reference SQL."""
     internal = {"as_of", "snapshot_items", "page_revisions", "merged_items", "snapshot_parsed",
-                "snapshot_log", "merged_parsed", "work_log"}
+                "snapshot_log", "merged_parsed", "work_log", "snapshot_log_cells", "daily_totals",
+                "calendar_spine"}
     return sorted((set(MODELS) - internal) | set(QUERY_MODELS))
