@@ -125,3 +125,14 @@ def reference_queries() -> list[str]:
                 "snapshot_log", "merged_parsed", "work_log", "snapshot_log_cells", "daily_totals",
                 "calendar_spine"}
     return sorted((set(MODELS) - internal) | set(QUERY_MODELS))
+
+
+def compose_sql(select: str, needs: tuple[str, ...]) -> str:
+    """A statement running ``select`` over the named models (and what they read)."""
+    needed: list[str] = []
+    for model in needs:
+        for name in _ordered_dependencies(model, []) + [model]:
+            if name not in needed:
+                needed.append(name)
+    ctes = ",\n".join(f"{name} AS (\n{_body(name)}\n)" for name in needed)
+    return f"WITH {ctes}\n{select}"
