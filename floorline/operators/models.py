@@ -1,17 +1,20 @@
 """Learned estimates: cycle time of products without history, daily output ahead.
 
-The cycle-time model is a Spark ML pipeline (imputation, indexing, gradient
-boosted trees) trained on the products that have enough closed history, on
-the logarithm of minutes per unit, so predictions are always positive and
-errors are relative. Training and scoring run as Spark jobs.
+The cycle-time model is a Spark ML pipeline (imputation, indexing, a random
+forest) trained on the products that have enough closed history, on the
+logarithm of minutes per unit, so predictions are always positive and errors
+are relative; its prediction is shrunk toward the training median by a
+weight chosen on out-of-fold error. Training and scoring run as Spark jobs.
 """
 
 from __future__ import annotations
 
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +44,63 @@ def _features(products: DataFrame) -> DataFrame:
 
 
 def cycle_time_pipeline(seed: int = 7) -> Pipeline:
+    """Median imputation, label indexing and a regularised random forest on log minutes."""
     imputed = [f"{c}_f" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_i" for c in CATEGORICAL_FEATURES]
     return Pipeline(stages=[
         Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="median"),
         StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + indexed, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="log_label", maxIter=40, maxDepth=4,
-                     stepSize=0.1, subsamplingRate=0.8, seed=seed),
+        RandomForestRegressor(featuresCol="features", labelCol="log_label", numTrees=100, maxDepth=4,
+                              minInstancesPerNode=10, seed=seed),
     ])
 
 
-def fit_cycle_time_model(training: DataFrame, seed: int = 7):
-    return cycle_time_pipeline(seed).fit(training.withColumn("log_label", F.log("label")))
+class CycleTimeModel:
+    """Forest prediction shrunk toward the training median, on log minutes per unit.
+
+    ``log_minutes = center + weight * (forest - center)`` with ``center`` the
+    log of the training labels' median. The weight is the one with the
+    smallest out-of-fold median absolute error on the training products, and
+    it stays 0 (the median itself) unless a larger one improves that error by
+    a clear margin, so attributes that carry no signal cannot make it worse.
+    """
+
+    def __init__(self, forest, center: float, weight: float):
+        self.forest, self.center, self.weight = forest, center, weight
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        scored = self.forest.transform(df)
+        return scored.withColumn("prediction", F.lit(self.center)
+                                 + F.lit(self.weight) * (F.col("prediction") - F.lit(self.center)))
+
+
+SHRINK_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+
+
+def fit_cycle_time_model(training: DataFrame, seed: int = 7, folds: int = 5,
+                         weights=SHRINK_WEIGHTS, margin: float = 0.05) -> CycleTimeModel:
+    data = (training.withColumn("log_label", F.log("label"))
+            .withColumn("_fold", F.abs(F.xxhash64("product_code", F.lit(seed))) % folds).cache())
+
+    def median_of(df: DataFrame) -> float:
+        return math.log(df.agg(F.median("label").alias("m")).first()["m"])
+
+    out_of_fold = None
+    for fold in range(folds):
+        train, test = data.where(F.col("_fold") != fold), data.where(F.col("_fold") == fold)
+        center = median_of(train)
+        scored = (cycle_time_pipeline(seed).fit(train).transform(test)
+                  .select("log_label", "prediction", F.lit(center).alias("center")))
+        out_of_fold = scored if out_of_fold is None else out_of_fold.unionByName(scored)
+    errors = out_of_fold.agg(*[
+        F.median(F.abs(F.col("center") + F.lit(w) * (F.col("prediction") - F.col("center"))
+                       - F.col("log_label"))).alias(f"w{i}") for i, w in enumerate(weights)]).first()
+    best = min(range(len(weights)), key=lambda i: (errors[f"w{i}"], weights[i]))
+    plain = weights.index(0.0)
+    if errors[f"w{best}"] > (1.0 - margin) * errors[f"w{plain}"]:
+        best = plain
+    return CycleTimeModel(cycle_time_pipeline(seed).fit(data), median_of(data), weights[best])
 
 
 def predict_cycle_time(cycle: DataFrame, products: DataFrame, min_quantity: int = 20,
