@@ -86,26 +86,26 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _field(fields: Column, name: str) -> Column:
-    """Value of the first name/value pair whose name equals ``name`` ignoring case."""
-    wanted = name.upper()
-    return F.get(F.filter(fields, lambda pair: F.upper(pair["name"]) == F.lit(wanted)), 0)["value"]
-
-
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per delivered item revision, one text column per list field.
 
     A page landed twice yields its items twice; a NULL or empty ``value``
-    yields nothing. Values are verbatim; unknown field names are ignored.
+    yields nothing. A field's value is that of the first name/value pair whose
+    name equals the field name ignoring case; values are verbatim and unknown
+    names are ignored. Names are upper-cased once per item (the only lambda,
+    which Spark interprets row by row); each field is then found with
+    ``array_position``, which is code-generated.
     """
     revisions = pages.select("page_id", "fetched_at", F.explode("value").alias("item"))
-    fields = F.col("item.fields")
-    return revisions.select(
-        "page_id",
-        "fetched_at",
-        F.col("item.id").alias("item_id"),
-        *[_field(fields, name).alias(name) for name in LIST_FIELDS],
-    )
+    names = F.transform(F.col("item.fields"), lambda pair: F.upper(pair["name"]))
+    values = F.col("item.fields.value")
+
+    def field(name: str) -> Column:
+        return F.get(values, F.array_position(F.col("_names"), name.upper()).cast("int") - 1)
+
+    return (revisions.select("page_id", "fetched_at", "item", names.alias("_names"))
+            .select("page_id", "fetched_at", F.col("item.id").alias("item_id"),
+                    *[field(name).alias(name) for name in LIST_FIELDS]))
 
 
 def feed_revisions(pages: DataFrame) -> DataFrame:
