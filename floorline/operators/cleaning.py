@@ -135,6 +135,20 @@ def _open_entry() -> Column:
     return F.col("quantity").isNull() & F.col("ended_at").isNull()
 
 
+def filter_valid_closed(parsed: DataFrame, max_hours: float = 24, max_quantity: float = 10000,
+                        max_id_length: int = 7) -> DataFrame:
+    """Parsed items with a duration of at most ``max_hours``, a quantity that is
+    NULL or at most ``max_quantity`` and an order number of at most
+    ``max_id_length`` characters. A missing duration fails; there are no
+    lower bounds."""
+    return parsed.where(_closed_valid(max_hours, max_quantity, max_id_length))
+
+
+def filter_open(parsed: DataFrame) -> DataFrame:
+    """Parsed items still clocked in: no quantity and no clock-out, whatever else they hold."""
+    return parsed.where(_open_entry())
+
+
 def spans_lunch(started: Column, ended: Column, lunch_start: int = LUNCH_START,
                 lunch_end: int = LUNCH_END) -> Column:
     """Clock-in strictly before the lunch start and clock-out strictly after its end.
@@ -144,16 +158,17 @@ def spans_lunch(started: Column, ended: Column, lunch_start: int = LUNCH_START,
     return (seconds_of_day(started) < F.lit(lunch_start)) & (seconds_of_day(ended) > F.lit(lunch_end))
 
 
-def clean_work_log(items: DataFrame, max_hours: float = 24, max_quantity: float = 10000,
+def clean_work_log(items: DataFrame, since=None, max_hours: float = 24, max_quantity: float = 10000,
                    max_id_length: int = 7, lunch_start: int = LUNCH_START,
                    lunch_end: int = LUNCH_END, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validated work entries, one per input item (items should be one per ID).
 
     Columns: order_id, quantity, started_at, ended_at, hours, item_id,
     modified, created, then the raw list fields named in ``keep`` (such as
-    ``Celula``). ``hours`` is NULL for open entries.
+    ``Celula``). ``hours`` is NULL for open entries. With ``since``, only
+    items modified after it are cleaned.
     """
-    parsed = parse_items(items)
+    parsed = parse_items(filter_modified_since(items, since))
     closed = _closed_valid(max_hours, max_quantity, max_id_length)
     hours = F.col("elapsed_seconds") / F.lit(3600.0)
     lunch = spans_lunch(F.col("started_at"), F.col("ended_at"), lunch_start, lunch_end)
