@@ -6,8 +6,9 @@ and repeats until a round drops nothing. The median is exact and computed
 without gathering a product's values in one task: the kept rows are range
 partitioned and sorted on (product, value), each row gets its global
 position from per-partition counts, and the middle positions of each
-product are looked up by an equi-join. Each round's state is checkpointed,
-which fixes the sampled partitioning and cuts the lineage.
+product are looked up by an equi-join. The positioned rows and each round's
+state are written as tables in the shared folder, which fixes the sampled
+partitioning and the generated ids and cuts the lineage.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorline.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its low 33 bits
 
 
@@ -23,8 +26,8 @@ def _with_positions(rows: DataFrame, key: str, value: str) -> DataFrame:
     ordered = (rows.repartitionByRange(key, value, "_id")
                .sortWithinPartitions(key, value, "_id")
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-               .checkpoint())
+               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    ordered = materialize(ordered, "robust/positions")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total over partitions is tiny.
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
@@ -52,7 +55,7 @@ def robust_cycle_time(produced: DataFrame, factor: float = 3.0, max_rounds: int
             .withColumn("_id", F.monotonically_increasing_id())
             .withColumn("_kept", F.lit(True))
             .withColumn("_settled", F.lit(None).cast("int")))
-    state = rows.checkpoint()
+    state = materialize(rows, "robust/state")
     for round_number in range(1, max_rounds + 1):
         kept = state.where("_kept")
         medians = exact_medians(kept.select("product_code", "m", "_id"), "product_code", "m")
@@ -64,8 +67,8 @@ def robust_cycle_time(produced: DataFrame, factor: float = 3.0, max_rounds: int
                  .withColumn("_settled", F.coalesce(
                      F.col("_settled"), F.when(F.col("_any") == 0, F.lit(round_number))))
                  .withColumn("_kept", F.col("_kept") & ~F.col("_drop"))
-                 .drop("median", "_drop", "_any")
-                 .checkpoint())
+                 .drop("median", "_drop", "_any"))
+        state = materialize(state, "robust/state")
         if state.where(F.col("_settled").isNull()).isEmpty():
             break
     return state.groupBy("product_code").agg(

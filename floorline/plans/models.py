@@ -3,8 +3,10 @@
 ``ShopFloorModels`` builds every staging, intermediate and mart DataFrame
 lazily and at most once per instance, so a job that needs several marts
 shares one logical plan for the clean work log, the order dimension and the
-cycle time. Nothing here runs an action except the one-row read of the
-default "today" (``as_of``) when none is given.
+cycle time. The order dimension and the known intervals, which most marts
+read more than once, are written once as tables in the shared folder when
+first used (``materialize``); apart from that, nothing runs an action except
+the one-row read of the default "today" (``as_of``) when none is given.
 
 The input folder holds one Parquet table per source, ``<dir>/<name>.parquet``:
 ``shop_entries`` (list snapshot), ``entry_pages`` (change-feed pages) and the
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from floorline.functions.parsing import local_date_of_instant
 from floorline.operators import cleaning, erp, marts, staging
+from floorline.session import materialize
 from floorline.sources.worklog import feed_revisions, read_pages, read_snapshot
 
 # Local wall-clock offset of the shop floor (hours from UTC).
@@ -59,11 +62,22 @@ def merge_feed(stored_items: DataFrame, revisions: DataFrame, since_mark: bool =
 class ShopFloorModels:
     """Lazily built models over the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, min_year: int = 2021):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, min_year: int = 2021,
+                 materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._as_of = as_of
         self.min_year = min_year
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute a model that several marts read once, as a table in the shared folder.
+
+        Marts filter their inputs differently (today's starts, closed
+        intervals), so their plans would otherwise each rebuild the whole
+        work-log and ERP chains.
+        """
+        return materialize(df, f"models/{name}") if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
@@ -137,12 +151,13 @@ class ShopFloorModels:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return erp.order_dimension(self.latest_orders)
+        return self._shared(erp.order_dimension(self.latest_orders), "order_dimension")
 
     # ---- intermediate and marts --------------------------------------
     @cached_property
     def known(self) -> DataFrame:
-        return staging.known_order_intervals(self.intervals, self.orders)
+        return self._shared(staging.known_order_intervals(self.intervals, self.orders),
+                            "known_order_intervals")
 
     @cached_property
     def produced(self) -> DataFrame:
