@@ -232,3 +232,23 @@ def output_year_over_year(known: DataFrame, as_of, lag_days: int = 364) -> DataF
         ((ratio_or_null(F.col("quantity"), F.when(prior_q != 0, prior_q)) - F.lit(1.0)) * F.lit(100.0))
         .alias("change_pct"),
     )
+
+
+def order_remaining_work(progress: DataFrame, orders: DataFrame, cycle: DataFrame) -> DataFrame:
+    """Hours of work left per unfinished order: remaining units x the product's minutes per unit.
+
+    Orders with units still to make (remaining > 0), joined to the cycle
+    time of their own product code and reference (a NULL reference matches
+    the NULL-reference cycle row); orders whose product has no cycle time
+    keep a NULL estimate.
+    """
+    open_orders = (progress.where(F.col("remaining") > 0)
+                   .join(orders.select("order_id", "product_ref"), "order_id", "inner"))
+    c = cycle.select(F.col("product_code").alias("c_code"), F.col("product_ref").alias("c_ref"),
+                     "minutes_per_unit")
+    joined = open_orders.join(c, (F.col("product_code") == F.col("c_code"))
+                              & F.col("product_ref").eqNullSafe(F.col("c_ref")), "left")
+    return joined.select("order_id", "product_code", "planned_quantity", "produced", "remaining",
+                         "minutes_per_unit",
+                         (F.col("remaining") * F.col("minutes_per_unit") / F.lit(60.0))
+                         .alias("expected_hours"))

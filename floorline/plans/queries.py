@@ -357,3 +357,9 @@ def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def order_remaining_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of work left on every unfinished order, from its product's cycle time."""
+    m = ShopFloorModels(spark, data_dir)
+    return reports.order_remaining_work(reports.order_progress(m.orders, m.known), m.orders, m.cycle)

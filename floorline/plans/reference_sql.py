@@ -84,6 +84,8 @@ MODELS: dict[str, tuple[str, dict[str, str], tuple[str, ...]]] = {
     "calendar_prior_year": ("calendar_prior_year", {}, ("calendar_spine",)),
     "order_busy_spans": ("order_busy_spans", {}, ("work_log",)),
     "order_peak_concurrency": ("order_peak_concurrency", {}, ("work_log",)),
+    "order_remaining_work": ("order_remaining_work", {},
+                             ("order_progress", "order_dimension", "product_cycle_time")),
 }
 
 # Named job -> the model whose rows it returns.
