@@ -20,6 +20,12 @@ from floorline.sources.store import TableStore
 from floorline.sources.worklog import page_items as flatten_pages
 
 
+def _single_use(spark: SparkSession, data_dir: str) -> ShopFloorModels:
+    """Models for a job that reads each intermediate model once: nothing to share, so
+    nothing is written in between."""
+    return ShopFloorModels(spark, data_dir, materialize=False)
+
+
 def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
@@ -68,11 +74,11 @@ def worklog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- ERP -------------------------------------------------------------------
 
 def erp_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).order_lines
+    return _single_use(spark, data_dir).order_lines
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).catalog
+    return _single_use(spark, data_dir).catalog
 
 
 def erp_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def erp_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).latest_orders
+    return _single_use(spark, data_dir).latest_orders
 
 
 def order_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +98,11 @@ def order_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- staging and marts ------------------------------------------------------
 
 def work_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).intervals
+    return _single_use(spark, data_dir).intervals
 
 
 def known_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).known
+    return _single_use(spark, data_dir).known
 
 
 def orders_produced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +132,25 @@ def quantity_today(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_output_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return marts.daily_output(m.known, m.as_of)
 
 
 def weekly_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ShopFloorModels(spark, data_dir).weekly
+    return _single_use(spark, data_dir).weekly
 
 
 def weekly_output_iso_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.weekly_output(ShopFloorModels(spark, data_dir).known, iso_year=True)
+    return marts.weekly_output(_single_use(spark, data_dir).known, iso_year=True)
 
 
 def weekly_output_for_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return marts.weekly_output_for_year(m.weekly, m.as_of.year)
 
 
 def today_vs_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return marts.today_vs_average(m.known, m.as_of)
 
 
@@ -220,12 +226,12 @@ def orders_without_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return reports.work_without_order(m.work_log, m.orders)
 
 
 def stale_open_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return reports.stale_open_entries(m.known, m.as_of)
 
 
@@ -235,11 +241,11 @@ def open_work_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def planner_cell_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.planner_cell_workload(ShopFloorModels(spark, data_dir).order_lines)
+    return reports.planner_cell_workload(_single_use(spark, data_dir).order_lines)
 
 
 def cell_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cell_daily_output(ShopFloorModels(spark, data_dir).snapshot_log_with_cell)
+    return reports.cell_daily_output(_single_use(spark, data_dir).snapshot_log_with_cell)
 
 
 def product_line_monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,11 +262,11 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_output_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_output_profile(ShopFloorModels(spark, data_dir).known)
+    return reports.hourly_output_profile(_single_use(spark, data_dir).known)
 
 
 def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.double_entries(ShopFloorModels(spark, data_dir).work_log)
+    return reports.double_entries(_single_use(spark, data_dir).work_log)
 
 
 def slow_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,19 +274,19 @@ def slow_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_7day_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return reports.rolling_7day_output(m.known, m.as_of)
 
 
 def output_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = ShopFloorModels(spark, data_dir)
+    m = _single_use(spark, data_dir)
     return reports.output_year_over_year(m.known, m.as_of)
 
 
 # ---- calendar ------------------------------------------------------------------
 
 def _spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.date_spine(spark, ShopFloorModels(spark, data_dir).as_of)
+    return calendar.date_spine(spark, _single_use(spark, data_dir).as_of)
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,15 +312,15 @@ def calendar_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- interval analytics and estimates -------------------------------------------
 
 def order_busy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.order_busy_spans(ShopFloorModels(spark, data_dir).work_log)
+    return intervals.order_busy_spans(_single_use(spark, data_dir).work_log)
 
 
 def order_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.order_peak_concurrency(ShopFloorModels(spark, data_dir).work_log)
+    return intervals.order_peak_concurrency(_single_use(spark, data_dir).work_log)
 
 
 def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_daily_distinct_orders(ShopFloorModels(spark, data_dir).work_log)
+    return estimates.approx_daily_distinct_orders(_single_use(spark, data_dir).work_log)
 
 
 def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +328,7 @@ def approx_cycle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_heavy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.heavy_orders(ShopFloorModels(spark, data_dir).work_log)
+    return estimates.heavy_orders(_single_use(spark, data_dir).work_log)
 
 
 def robust_product_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    # Remove checkpoint files of intermediate models once they are unreferenced.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
