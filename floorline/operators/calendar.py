@@ -1,7 +1,7 @@
 """The date dimension: one row per day from a start date up to the build date.
 
 Built from ``spark.range`` over the day count, so the spine is generated in
-parallel and never passes through the driver. Names are English; weeks run
+parallel and never passes through Spark's driver. Names are English; weeks run
 Sunday to Saturday, ISO weeks Monday to Sunday.
 """
 
