@@ -1,4 +1,10 @@
-"""Run a Python function over Arrow batches of a DataFrame."""
+"""Run a Python function over Arrow batches of a DataFrame.
+
+Operators that come back to a document's text number the rows as they read
+them. Their input must therefore be a stored table, or a projection of one,
+which gives its rows in the same partitions each time; store other results
+with ``floorline.session.materialize`` first.
+"""
 
 from __future__ import annotations
 

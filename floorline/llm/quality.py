@@ -17,8 +17,10 @@ SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 DIGITS = re.compile(r"[0-9]+")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# A line is boilerplate when more than this many different documents of a host carry it.
+# A line is boilerplate when more than this many different documents of a host carry it,
 MAX_LINE_DOCUMENTS = 50
+# unless at least this part of them are copies of one document.
+COPIES_PART = 0.2
 
 
 def repeated_window_words(words: list[str], size: int = 5) -> int:
@@ -68,10 +70,9 @@ def judge_documents(df: DataFrame) -> DataFrame:
     """Metrics, ``base_failed``, ``boilerplate`` and ``kept`` per row of ``doc_id, source, text``.
 
     ``source`` is the host; null is a host of its own, and a null text has no
-    words. A line counts once per document. Its number of different documents
-    is its number of documents over the size of the largest group that shares
-    a context, so copies of one document, near ones included, don't make its
-    lines boilerplate. A document is rejected if the base rules fail, or if
+    words. A line counts once per document, and documents with the same
+    context count as one, so copies of a document, near ones included, don't
+    make its lines boilerplate. A document is rejected if the base rules fail, or if
     boilerplate leaves it under ``MIN_WORDS`` words.
     """
     def make():
@@ -88,8 +89,9 @@ def judge_documents(df: DataFrame) -> DataFrame:
         + ", lines array<struct<line: long, words: long, context: long>>"), "quality")
     lines = rows.select("row", F.coalesce("source", F.lit("")).alias("host"), F.inline("lines"))
     frequent = (lines.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
-                .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.max("n").alias("alike"))
-                .where(F.col("documents") > MAX_LINE_DOCUMENTS * F.col("alike")).select("host", "line"))
+                .groupBy("host", "line").agg(F.count("*").alias("different"), F.max("n") / F.sum("n"))
+                .toDF("host", "line", "different", "alike")
+                .where((F.col("different") > MAX_LINE_DOCUMENTS) & (F.col("alike") < COPIES_PART)).select("host", "line"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (

@@ -22,14 +22,16 @@ def piece_counter(encode, cache_size: int = 400_000):
     are then joined to the documents' pre-token frequencies. The cache only
     saves repeated coding: it is emptied when full.
     """
-    known: dict[str, int] = {}
+    lone_mark = {" ": 1}  # a last space has no word to be coded with
+    known = dict(lone_mark)
 
     def count(texts: list[str]) -> list[int]:
         frequencies = [Counter(PRE_TOKEN.findall(" " + t.replace("▁", " "))) if t else {} for t in texts]
         new = list(set().union(*frequencies) - known.keys())
         if len(known) + len(new) > cache_size:
             known.clear()
-            new = list(set().union(*frequencies))
+            known.update(lone_mark)
+            new = list(set().union(*frequencies) - known.keys())
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             known.update(zip(part, map(len, encode([p[1:] for p in part]))))
