@@ -25,9 +25,9 @@ def normalize_label(label: Column, fold_accent: bool = False) -> Column:
 
 
 def trailing_number(text: Column) -> Column:
-    """The integer formed by the last run of ASCII digits, NULL if there is none.
+    """The integer formed by the last run of ASCII digits, NULL if there is none or it is too long for one.
 
     ``celula-3``, ``CELULA-3`` and ``Célula 3`` all give 3.
     """
     digits = F.regexp_extract(text, r"([0-9]+)[^0-9]*$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    return F.when(digits != "", digits.try_cast("int"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorline.sizing import broadcast_if_small
 
 # Work cell of each production planner; any other planner is "not informed".
 PLANNER_CELLS = {1020: "CELULA-1", 1025: "CELULA-2", 1035: "CELULA-4", 1030: "CELULA-5"}
@@ -96,11 +95,9 @@ def product_catalog(products: DataFrame, tax_classes: DataFrame, brands: DataFra
     rows repeat the product.
     """
     p = active_products(products).alias("p")
-    tax = broadcast_if_small(tax_classes.select(F.col("Codigo").alias("tax_code"), "Codigo_Fiscal"))
-    brand = broadcast_if_small(brands.select(F.col("codigo").alias("brand_code"),
-                                             F.col("descricao").alias("brand_name")))
-    group = broadcast_if_small(groups.select(F.col("Codigo").alias("group_code"),
-                                             F.col("Descricao").alias("group_name")))
+    tax = tax_classes.select(F.col("Codigo").alias("tax_code"), "Codigo_Fiscal")
+    brand = brands.select(F.col("codigo").alias("brand_code"), F.col("descricao").alias("brand_name"))
+    group = groups.select(F.col("Codigo").alias("group_code"), F.col("Descricao").alias("group_name"))
     photo = photos.select(F.col("Codigo").alias("photo_code"), "Caminho")
     joined = (p.join(tax, F.col("p.Classificacao_Fiscal") == F.col("tax_code"), "left")
               .join(brand, F.col("p.Marca") == F.col("brand_code"), "left")

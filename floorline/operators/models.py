@@ -126,25 +126,27 @@ def daily_cell_output(log_with_cell: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"))
 
 
-def forecast_daily_output(log_with_cell: DataFrame, as_of, horizon: int = 7, weeks: int = 8) -> DataFrame:
+def forecast_daily_output(log_with_cell: DataFrame, as_of, horizon: int = 7,
+                          half_life_weeks: float = 4.0) -> DataFrame:
     """Units per work cell for each of the ``horizon`` days after ``as_of``.
 
-    A seasonal mean: the forecast for a day is the cell's mean output on the
-    same weekday over the ``weeks`` weeks up to ``as_of``, idle days counting
-    as zero (the sum over those weeks divided by ``weeks``).
+    A seasonal mean: the cell's mean output on the same weekday over its whole
+    history before ``as_of``, a day that may still be running. Idle days count
+    as zero, and a week weighs half as much as one ``half_life_weeks`` later.
     """
     day = _date(as_of)
-    since = F.date_sub(day, 7 * weeks - 1)
-    history = (daily_cell_output(log_with_cell)
-               .where((F.col("day") >= since) & (F.col("day") <= day)))
-    by_weekday = (history.groupBy("cell", F.dayofweek("day").alias("weekday"))
-                  .agg((F.sum("quantity") / F.lit(float(weeks))).alias("forecast_units")))
-    cells = history.select("cell").distinct()
-    ahead = cells.select("cell", F.explode(F.sequence(F.date_add(day, 1), F.date_add(day, horizon)))
-                         .alias("day"))
-    return (ahead.join(by_weekday, (ahead["cell"].eqNullSafe(by_weekday["cell"]))
-                       & (F.dayofweek(ahead["day"]) == by_weekday["weekday"]), "left")
-            .select(ahead["cell"], ahead["day"],
-                    F.coalesce(F.col("forecast_units"), F.lit(0.0)).alias("forecast_units")))
-
-
+    age = F.datediff(day, F.col("day"))
+    fade = 0.5 ** (1 / half_life_weeks)
+    output = daily_cell_output(log_with_cell).where(F.col("day") <= day)
+    # Days of one lag share a weekday and lie 7, 14, ... days apart.
+    by_lag = (output.where(age > 0).groupBy(F.col("cell").alias("_cell"), F.pmod(age, F.lit(7)).alias("_lag"))
+              .agg(F.sum(F.col("quantity") * F.pow(F.lit(fade), F.floor(age / 7))).alias("_units")))
+    ahead = (output.groupBy("cell").agg(F.max(age).alias("span"))
+             .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("lag", F.pmod(-F.col("ahead"), F.lit(7))))
+    first = F.when(F.col("lag") == 0, 1).otherwise(0)
+    last = F.floor((F.col("span") - F.col("lag")) / 7)
+    weights = (F.pow(F.lit(fade), first) - F.pow(F.lit(fade), last + 1)) / F.lit(1 - fade)
+    return (ahead.join(by_lag, F.col("cell").eqNullSafe(F.col("_cell")) & (F.col("lag") == F.col("_lag")), "left")
+            .select("cell", F.date_add(day, F.col("ahead")).alias("day"),
+                    F.coalesce(F.when(last >= first, F.col("_units") / weights), F.lit(0.0)).alias("forecast_units")))

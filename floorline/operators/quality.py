@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorline.operators.erp import active_products
-from floorline.sizing import broadcast_if_small
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -30,8 +29,7 @@ def catalog_missing_lookups(products: DataFrame, tax_classes: DataFrame, brands:
                             groups: DataFrame) -> DataFrame:
     """Active products whose tax class, brand or group code is NULL or matches no lookup row."""
     def present(lookup: DataFrame, key: str, alias: str) -> DataFrame:
-        return broadcast_if_small(lookup.select(F.col(key).alias(alias)).distinct()
-                                  .withColumn(f"{alias}_found", F.lit(True)))
+        return lookup.select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}_found", F.lit(True))
 
     p = active_products(products).select("Codigo", "Classificacao_Fiscal", "Marca", "Grupo")
     joined = (p.join(present(tax_classes, "Codigo", "tax"), F.col("Classificacao_Fiscal") == F.col("tax"), "left")

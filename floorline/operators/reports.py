@@ -7,6 +7,9 @@ interval, and the blanket order's many rows are combined map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -174,11 +177,13 @@ def hourly_output_profile(known: DataFrame) -> DataFrame:
 
 def double_entries(log: DataFrame) -> DataFrame:
     """Entries recorded more than once for the same order, start and end, with their item IDs."""
-    groups = log.groupBy("order_id", "started_at", "ended_at").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.array_sort(F.collect_list("item_id")).alias("item_ids"),
-    )
-    return groups.where(F.col("items") > 1)
+    key = ("order_id", "started_at", "ended_at")
+    # Only repeated entries are gathered, not every entry.
+    repeated = log.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(
+        F.count(F.lit(1)).alias("items")).where(F.col("items") > 1)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    return log.join(repeated, same).groupBy(*key, "items").agg(
+        F.array_sort(F.collect_list("item_id")).alias("item_ids"))
 
 
 def slow_intervals(detail: DataFrame, factor: float = 3.0) -> DataFrame:

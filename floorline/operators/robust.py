@@ -47,34 +47,39 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     return picked.groupBy(key).agg(F.avg(value).alias("median"))
 
 
-def robust_cycle_time(produced: DataFrame, factor: float = 3.0, max_rounds: int = 100) -> DataFrame:
-    """Per product: rounds, kept and dropped rows and minutes per unit of the kept rows."""
-    rows = (produced.where((F.col("quantity") > 0) & (F.col("duration_hours") > 0))
-            .select("product_code", "quantity", "duration_hours",
-                    (F.col("duration_hours") * F.lit(60.0) / F.col("quantity")).alias("m"))
-            .withColumn("_id", F.monotonically_increasing_id())
-            .withColumn("_kept", F.lit(True))
-            .withColumn("_settled", F.lit(None).cast("int")))
-    state = materialize(rows, "robust/state")
-    for round_number in range(1, max_rounds + 1):
-        kept = state.where("_kept")
-        medians = exact_medians(kept.select("product_code", "m", "_id"), "product_code", "m")
-        judged = (state.join(medians, "product_code", "left")
-                  .withColumn("_drop", F.col("_kept") & ((F.col("m") < F.col("median") / F.lit(factor))
-                                                         | (F.col("m") > F.col("median") * F.lit(factor)))))
-        drops = judged.groupBy("product_code").agg(F.max(F.col("_drop").cast("int")).alias("_any"))
-        state = (judged.join(drops, "product_code", "left")
-                 .withColumn("_settled", F.coalesce(
-                     F.col("_settled"), F.when(F.col("_any") == 0, F.lit(round_number))))
-                 .withColumn("_kept", F.col("_kept") & ~F.col("_drop"))
-                 .drop("median", "_drop", "_any"))
-        state = materialize(state, "robust/state")
-        if state.where(F.col("_settled").isNull()).isEmpty():
+def robust_cycle_time(produced: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Per product: rounds, kept and dropped rows and minutes per unit of the kept rows.
+
+    A product is settled by the first round that drops none of its rows; only
+    the rows of the others go on. Each round drops a row of every product that
+    goes on, so the rounds end. With a factor of 2 or more, a middle value
+    always stays.
+    """
+    if factor < 2:
+        raise ValueError("the factor must be 2 at least")
+    rows = materialize(
+        produced.where((F.col("quantity") > 0) & (F.col("duration_hours") > 0))
+        .select("product_code", "quantity", "duration_hours",
+                (F.col("duration_hours") * F.lit(60.0) / F.col("quantity")).alias("m"))
+        .withColumn("_id", F.monotonically_increasing_id()), "robust/rows")
+    same_product = F.col("product_code").eqNullSafe(F.col("_product"))
+    unsettled, settled, round_number = rows, None, 0
+    while True:
+        round_number += 1
+        medians = exact_medians(unsettled.select("product_code", "m", "_id"), "product_code", "m")
+        outside = (F.col("m") < F.col("median") / F.lit(factor)) | (F.col("m") > F.col("median") * F.lit(factor))
+        judged = materialize(
+            unsettled.join(medians.withColumnRenamed("product_code", "_product"), same_product, "left")
+            .select(*rows.columns, F.coalesce(outside, F.lit(False)).alias("_outside")), "robust/judged")
+        products = materialize(judged.groupBy("product_code").agg(
+            F.max("_outside").alias("_again"), F.count(F.lit(1)).alias("kept"),
+            (F.sum("duration_hours") * F.lit(60.0) / F.sum("quantity")).alias("minutes_per_unit")), "robust/products")
+        done = products.where(~F.col("_again")).withColumn("rounds", F.lit(round_number)).drop("_again")
+        settled = done if settled is None else settled.unionByName(done)
+        again = products.where("_again").select(F.col("product_code").alias("_product"))
+        if again.isEmpty():
             break
-    return state.groupBy("product_code").agg(
-        F.max("_settled").cast("int").alias("rounds"),
-        F.count(F.when(F.col("_kept"), F.lit(1))).alias("kept"),
-        F.count(F.when(~F.col("_kept"), F.lit(1))).alias("dropped"),
-        (F.sum(F.when(F.col("_kept"), F.col("duration_hours"))) * F.lit(60.0)
-         / F.sum(F.when(F.col("_kept"), F.col("quantity")))).alias("minutes_per_unit"),
-    )
+        unsettled = judged.where(~F.col("_outside")).drop("_outside").join(again, same_product, "left_semi")
+    started = rows.groupBy(F.col("product_code").alias("_product")).agg(F.count(F.lit(1)).alias("_rows"))
+    return settled.join(started, same_product).select(
+        "product_code", "rounds", "kept", (F.col("_rows") - F.col("kept")).alias("dropped"), "minutes_per_unit")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorline.operators import erp, marts, staging
+from floorline.operators import calendar, erp, marts, staging
 from floorline.plans.models import ShopFloorModels
 from floorline.plans.worklog_jobs import WORK_LOG
 from floorline.sources.sinks import publish_models, truncate_and_load
@@ -47,10 +47,11 @@ def refresh_models(spark: SparkSession, models: ShopFloorModels, store: TableSto
     orders_path = store.write("order_dimension", erp.order_dimension(latest))
     intervals = spark.read.parquet(intervals_path)
     orders = spark.read.parquet(orders_path)
-    known = staging.known_order_intervals(intervals, orders)
+    known = spark.read.parquet(store.write("known_order_intervals", staging.known_order_intervals(intervals, orders)))
     produced = marts.orders_produced(known, orders)
     cycle = spark.read.parquet(store.write("product_cycle_time", marts.product_cycle_time(produced)))
     as_of = models.as_of
+    spine = calendar.date_spine(spark, as_of)
     today = marts.orders_today(known, orders, cycle, as_of)
     detail = marts.interval_plan_detail(known, orders, cycle)
     mart_models = {
@@ -67,7 +68,11 @@ def refresh_models(spark: SparkSession, models: ShopFloorModels, store: TableSto
     }
     views = {"stg_work_log": log, "stg_orders": latest, "work_intervals": intervals,
              "order_dimension": orders, "known_order_intervals": known,
-             "product_cycle_time": cycle}
+             "product_cycle_time": cycle,
+             "calendar_days": calendar.calendar_days(spine), "calendar_weeks": calendar.calendar_weeks(spine),
+             "calendar_iso_weeks": calendar.calendar_iso_weeks(spine),
+             "calendar_periods": calendar.calendar_periods(spine),
+             "calendar_prior_year": calendar.calendar_prior_year(spine)}
     published = publish_models(views, store)
     published.update(publish_models(mart_models, store, materialize=tuple(mart_models)))
     published["product_cycle_time"] = store.current_path("product_cycle_time")

@@ -165,20 +165,16 @@ def actual_vs_planned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- data-quality checks ----------------------------------------------------
 
-def _full_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worklog_full_load(spark, data_dir)
-
-
 def check_order_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(_full_load_log(spark, data_dir), "order_id")
+    return quality.check_not_null(_single_use(spark, data_dir).snapshot_log, "order_id")
 
 
 def check_order_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(_full_load_log(spark, data_dir), "order_id")
+    return quality.check_unique(_single_use(spark, data_dir).snapshot_log, "order_id")
 
 
 def check_quantity_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_accepted_values(_full_load_log(spark, data_dir), "quantity",
+    return quality.check_accepted_values(_single_use(spark, data_dir).snapshot_log, "quantity",
                                          (0, 1, 2, 3, 4, 5))
 
 
@@ -357,7 +353,7 @@ def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "finished_today": m.today,
         "weekly_series": marts.weekly_output_for_year(m.weekly, m.as_of.year),
     }
-    parts = [df.select(F.lit(name).alias("feed"), F.to_json(F.struct(*df.columns)).alias("row"))
+    parts = [df.select(F.lit(name).alias("feed"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in feeds.items()]
     result = parts[0]
     for part in parts[1:]:

@@ -125,6 +125,32 @@ def test_busy_spans_never_overlap_or_touch(small):
         assert (starts[1:] > ends[:-1]).all()
 
 
+def test_forecast_weighs_all_complete_days(spark):
+    # Made-up output of a cell: Mondays two and one weeks before, and the running Monday itself.
+    log = spark.createDataFrame(
+        [("celula 1", "2025-06-16", 8.0), ("celula 1", "2025-06-23", 20.0), ("celula 1", "2025-06-30", 1.0),
+         ("celula 2", "2024-01-01", 5.0), ("celula 99999999999", "2025-06-24", 3.0)],
+        "Celula string, d string, quantity double").selectExpr(
+        "Celula", "quantity", "cast(d as timestamp_ntz) as started_at", "cast(d as timestamp_ntz) as ended_at")
+    got = {(r.cell, str(r.day)): r.forecast_units
+           for r in learned.forecast_daily_output(log, "2025-06-30", half_life_weeks=1.0).collect()}
+    assert len(got) == 3 * 7
+    assert got[1, "2025-07-07"] == pytest.approx((20 * 0.5 + 8 * 0.25) / 0.75)
+    assert got[1, "2025-07-01"] == 0
+    assert 0 < got[2, "2025-07-07"] < 1e-9
+    assert got[None, "2025-07-01"] == pytest.approx(3.0)
+
+
+def test_trimming_has_no_limit_of_rounds(spark):
+    # Made-up minutes: each round drops the largest value only.
+    rows = [("p", 1, 4.0 ** i / 60) for i in range(12)] + [(None, 1, 1.0)]
+    produced = spark.createDataFrame(rows, "product_code string, quantity int, duration_hours double")
+    want = _robust_reference(produced.toPandas())
+    got = {r.product_code: r for r in robust.robust_cycle_time(produced).collect()}
+    assert (got["p"].rounds, got["p"].kept, got["p"].dropped) == want["p"][:3]
+    assert (got[None].rounds, got[None].kept) == (1, 1)
+
+
 def test_forecast_covers_seven_days_per_cell(small):
     log = small.snapshot_log_with_cell
     forecast = learned.forecast_daily_output(log, "2025-06-30").toPandas()
