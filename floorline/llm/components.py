@@ -19,9 +19,10 @@ def connected(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     while True:
         # Settled: each node has one link, and it leads to a node without any.
-        several = links.groupBy("a").agg(F.count("*").alias("n")).where("n > 1")
-        chained = links.select(F.col("b").alias("a")).join(links.select("a"), "a", "left_semi")
-        if several.isEmpty() and chained.isEmpty():
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))).alias("e")).select("e.*")
+        degrees = ends.groupBy("node").agg(F.sum("out").alias("up"), F.min("out").alias("only_up"))
+        if degrees.where("up > 1 or up = 1 and only_up = 0").isEmpty():
             break
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))

@@ -155,7 +155,7 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
     keys = rows.select("set_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     edges = keys.join(shared, "key").where("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
-    groups = connected(edges.distinct())
+    groups = connected(edges)
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("sets"))
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
