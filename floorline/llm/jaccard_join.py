@@ -187,9 +187,9 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
         "row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_one_per_group(df: DataFrame, percent: int = PERCENT) -> DataFrame:
+def keep_one_per_group(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Rows of ``df`` without the similar ones of another: the first row of the smallest doc_id stays."""
-    groups = similar_groups(df, percent)
+    groups = similar_groups(df, percent, size)
     alone = F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.col("row"))
     kept = groups.groupBy("component_id", alone.alias("alone")).agg(
         F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row")).getField("row").alias("_row"))
