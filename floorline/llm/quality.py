@@ -19,8 +19,10 @@ SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 DIGITS = re.compile(r"[0-9]+")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# A line is boilerplate when more than this many different documents of a host carry it.
-MAX_LINE_DOCUMENTS = 50
+# A line is boilerplate when more than this part of a host's different documents carry it,
+MAX_LINE_SHARE = 0.05
+# and at least this many.
+MIN_LINE_DOCUMENTS = 5
 # Neighbouring lines by which copies of a document are told.
 MARKS = 7
 
@@ -125,9 +127,11 @@ def judge_documents(df: DataFrame) -> DataFrame:
     # Copies of a document weigh one together.
     weighed = hosted.select("row", "host", "lines.line").join(count_copies(hosted), "row", "left").withColumn(
         "weight", 1 / F.coalesce("copies", F.lit(1)))
+    different = weighed.groupBy("host").agg(F.sum("weight").alias("different"))
     frequent = (weighed.select("host", "weight", F.explode("line").alias("line"))
                 .groupBy("host", "line").agg(F.sum("weight").alias("carriers"))
-                .where(F.round("carriers", 6) > MAX_LINE_DOCUMENTS).select("host", "line"))
+                .where(F.round("carriers", 6) >= MIN_LINE_DOCUMENTS).join(different, "host")
+                .where(F.round(F.col("carriers") - MAX_LINE_SHARE * F.col("different"), 6) > 0).select("host", "line"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_list("line").alias("boilerplate"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
