@@ -40,21 +40,29 @@ CONTENT_WEIGHT = 0.8
 
 
 def page_blocks(page: str) -> list[dict]:
-    """The page's blocks of text in order: ``node`` (its path of tags and labels), ``style``, ``part`` and ``text``."""
+    """The page's blocks of text in order: ``node`` (its path of tags and labels), ``style``, ``part`` and ``text``.
+
+    Elements labelled as an aside are left out, except those around the page's
+    article, or around its main element if it has no article: such a label
+    speaks of the layout. Of several articles, those inside the fewest labelled
+    elements count, so comments and teasers next to an article stay out.
+    """
     blocks, texts, inline = [], [], []
-    open_tags: list[tuple[str, str, int]] = []  # tag, path, part of the page
+    # Tag, path, part of the page, and the labelled elements around (their offsets in the page).
+    open_tags: list[tuple[str, str, int, tuple[int, ...]]] = []
+    declared: dict[str, list[tuple[int, ...]]] = {"article": [], "main": []}
 
     def close_block():
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            path, part = next(((p, k) for tag, p, k in reversed(open_tags) if tag in BLOCKS), ("", NEUTRAL))
+            path, part, around = next((t[1:] for t in reversed(open_tags) if t[0] in BLOCKS), ("", NEUTRAL, ()))
             if part != ASIDE:
-                blocks.append({"node": path, "style": " ".join(inline), "part": part, "text": text})
+                blocks.append(({"node": path, "style": " ".join(inline), "part": part, "text": text}, around))
         texts.clear()
         inline.clear()
 
     def leave(at: int):
-        if any(tag in BLOCKS for tag, _, _ in open_tags[at:]):
+        if any(t[0] in BLOCKS for t in open_tags[at:]):
             close_block()
         del open_tags[at:]
 
@@ -83,17 +91,23 @@ def page_blocks(page: str) -> list[dict]:
         if tag in VOID:
             continue
         labels = " ".join("".join(filter(None, groups)) for groups in LABELS.findall(match[4])).lower().split()
-        _, path, part = open_tags[-1] if open_tags else ("", "", NEUTRAL)
-        aside = tag in ASIDE_TAGS or tag == "header" and part != MAIN or any(
-            word in ASIDE_LABELS for label in labels for word in re.split("[-_]", label))
-        if part == ASIDE or aside and tag not in ("html", "body") and tag not in MAIN_TAGS:
+        _, path, part, around = open_tags[-1] if open_tags else ("", "", NEUTRAL, ())
+        labelled = any(word in ASIDE_LABELS for label in labels for word in re.split("[-_]", label))
+        if part == ASIDE or tag in ASIDE_TAGS or tag == "header" and part != MAIN:
             part = ASIDE
         elif tag in MAIN_TAGS:
             part = MAIN
-        open_tags.append((tag, f"{path}/{tag}" + "".join(f".{label}" for label in labels), part))
+            if not (labelled and around):
+                declared[tag].append(around)
+        elif labelled and tag not in ("html", "body"):
+            around += (match.start(),)
+        open_tags.append((tag, f"{path}/{tag}" + "".join(f".{label}" for label in labels), part, around))
     texts.append(page[at:])
     close_block()
-    return blocks
+    found = declared["article"] or declared["main"]
+    fewest = min(map(len, found), default=0)
+    layout = {element for around in found if len(around) == fewest for element in around}
+    return [block for block, around in blocks if layout.issuperset(around)]
 
 
 def _dispersion(blocks: DataFrame, value: str) -> DataFrame:

@@ -23,6 +23,17 @@ def test_page_texts(spark):
     assert site_tree.extract_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='with-sidebar'><div class=sidebar>No</div><article>Yes</article></div>",
+    "<div class='page no-comments'><main>Yes</main></div>",
+    "<main><div id=has-banner><article>Yes</article><div class=comments><article>No</article></div></div></main>",
+    "<article>Yes</article><div class=related><article>No</article></div>",
+    "<div class=has-banner><article>Yes</article><div class=comments><article class=comment>No</article></div></div>",
+])
+def test_a_layout_label_keeps_the_article(page):
+    assert [block["text"] for block in site_tree.page_blocks(page)] == ["Yes"]
+
+
 def arc(version, names, more, bodies):
     block = f"{version} 0 test\n{names}\n"
     out = f"filedesc://x 0.0.0.0 20200101000000 text/plain{more} {len(block)}\n{block}\n"
