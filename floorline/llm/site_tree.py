@@ -37,6 +37,8 @@ NEUTRAL, MAIN, ASIDE = 0, 1, 2
 # Elements below this importance, 0 to 1, are taken off the page.
 MIN_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.8
+# What a declared article or main element adds to the importance of its inside.
+MAIN_BONUS = 0.2
 
 
 def page_blocks(page: str) -> list[dict]:
@@ -113,9 +115,9 @@ def page_blocks(page: str) -> list[dict]:
 def _dispersion(blocks: DataFrame, value: str) -> DataFrame:
     """Entropy of ``value`` over a node's occurrences, as a share of the most possible; 1 for a single occurrence."""
     total, n = F.sum("n"), F.col("n")
-    return blocks.groupBy("host", "node", F.xxhash64(value).alias("value")).agg(F.count("*").alias("n")).groupBy(
-        "host", "node").agg(F.when(total > 1, 1 - F.sum(n * F.ln(n)) / (total * F.ln(total)))
-                            .otherwise(1.0).alias(value))
+    return blocks.groupBy("host", "node", value).agg(F.count("*").alias("n"), F.max("part").alias("part")).groupBy(
+        "host", "node").agg(F.when(total > 1, 1 - F.sum(n * F.ln(n)) / (total * F.ln(total))).otherwise(1.0).alias(value),
+                            F.max("part").alias("part"))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
@@ -124,9 +126,9 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     All pages of a host form one tree of elements. An element's importance is
     the entropy of its content and of its presentation over the site: what
     looks and reads the same everywhere says little about a page. Elements of
-    low importance go. The page's own markup comes first: declared menus,
-    adverts and the like always go, and the inside of a declared article
-    stays, so copies of an article don't remove it.
+    low importance go, inside a declared article too, which only adds to the
+    importance. Declared menus, adverts and the like always go. Copies of a
+    page count once, so they don't remove its text.
     """
     def make():
         def convert(columns: dict) -> dict:
@@ -140,13 +142,21 @@ def extract_texts(pages: DataFrame) -> DataFrame:
         pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html"), make,
         "row long, page_id long, url string, host string, "
         "blocks array<struct<node: string, style: string, part: int, text: string>>"), "pages")
-    open_blocks = parsed.select("row", "host", F.inline("blocks")).where(F.col("part") == NEUTRAL)
-    importance = CONTENT_WEIGHT * F.col("text") + (1 - CONTENT_WEIGHT) * F.col("style")
-    low = _dispersion(open_blocks, "text").join(_dispersion(open_blocks, "style"), ["host", "node"]).where(
+    hashed = F.transform("blocks", lambda b: F.struct(
+        F.xxhash64(b["node"]).alias("node"), F.xxhash64(b["text"]).alias("text"), F.xxhash64(b["style"]).alias("style"),
+        b["part"].alias("part")))
+    pages_once = parsed.select("host", hashed.alias("blocks")).withColumn(
+        "page", F.xxhash64(F.col("blocks.text"))).groupBy("host", "page").agg(F.first("blocks").alias("blocks"))
+    tree = pages_once.select("host", F.inline("blocks"))
+    importance = (CONTENT_WEIGHT * F.col("text") + (1 - CONTENT_WEIGHT) * F.col("style")
+                  + F.when(F.col("part") == MAIN, MAIN_BONUS).otherwise(0.0))
+    low = _dispersion(tree, "text").join(_dispersion(tree, "style").drop("part"), ["host", "node"]).where(
         importance < MIN_IMPORTANCE).select("host", "node")
-    cut = open_blocks.join(low, ["host", "node"]).groupBy("row").agg(F.collect_set("node").alias("cut"))
-    kept = F.filter("blocks", lambda b: (b["part"] == MAIN) | F.col("cut").isNull()
-                    | ~F.array_contains(F.coalesce("cut", F.array().cast("array<string>")), b["node"]))
+    nodes = parsed.select("row", "host", F.explode(F.array_distinct(F.transform(
+        "blocks", lambda b: F.xxhash64(b["node"])))).alias("node"))
+    cut = nodes.join(low, ["host", "node"]).groupBy("row").agg(F.collect_list("node").alias("cut"))
+    kept = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.array_contains(
+        F.coalesce("cut", F.array().cast("array<bigint>")), F.xxhash64(b["node"])))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return parsed.join(cut, "row", "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

@@ -34,6 +34,15 @@ def test_a_layout_label_keeps_the_article(page):
     assert [block["text"] for block in site_tree.page_blocks(page)] == ["Yes"]
 
 
+def test_repeated_boxes_go_from_articles_and_copies_stay(spark):
+    page = "<article><p>Text {}</p><div class=x1>Tell your friends</div></article>"
+    rows = [(i, "http://d.example/", page.format(i)) for i in range(5)]
+    rows += [(10 + i, "http://e.example/", "<article><p>Copied</p></article>") for i in range(50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_tree.extract_texts(pages).collect()}
+    assert got == {**{i: f"Text {i}" for i in range(5)}, **{10 + i: "Copied" for i in range(50)}}
+
+
 def arc(version, names, more, bodies):
     block = f"{version} 0 test\n{names}\n"
     out = f"filedesc://x 0.0.0.0 20200101000000 text/plain{more} {len(block)}\n{block}\n"
