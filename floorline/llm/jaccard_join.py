@@ -128,11 +128,12 @@ def link_sets(sets: dict[int, list[int]], percent: int = PERCENT) -> list[tuple[
 
 
 def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id`` per row of ``doc_id, text``.
+    """``row, doc_id, n_shingles, root, component_id`` per row of ``doc_id, text``.
 
     Documents link when ``percent`` of the union of their shingle sets is
-    shared; ``component_id`` is the smallest doc_id reachable over links. Texts
-    without words link with nothing. Equal sets are searched once. Sets that
+    shared; ``component_id`` is the smallest doc_id reachable over links, and
+    ``root`` tells groups apart where ids repeat. Texts without words link with
+    nothing and have no root. Equal sets are searched once. Sets that
     share a key gather in candidate groups, whose sets are then compared by
     T-occurrence search; null ids take part, and a group of them alone has a
     null component_id.
@@ -184,14 +185,14 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
         links, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(
-        "row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "row", "doc_id", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Rows of ``df`` without the similar ones of another: the first row of the smallest doc_id stays."""
     groups = similar_groups(df, percent, size)
-    alone = F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.col("row"))
-    kept = groups.groupBy("component_id", alone.alias("alone")).agg(
+    alone = F.when(F.col("root").isNull(), F.col("row"))
+    kept = groups.groupBy("root", alone.alias("alone")).agg(
         F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row")).getField("row").alias("_row"))
     return (df.withColumn("_row", F.monotonically_increasing_id())
             .join(kept.select("_row"), "_row", "left_semi").drop("_row"))
