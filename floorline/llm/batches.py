@@ -34,6 +34,17 @@ def map_stream(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]
     return df.mapInArrow(run, schema)
 
 
+def map_blocks(df: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """Map a task's stream of Arrow batches to column batches of ``schema``, for vectorised code."""
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in convert(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
 def map_columns(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
     """Map each batch by itself.
 
