@@ -115,7 +115,7 @@ def train(pairs: DataFrame) -> tuple[DataFrame, int, int]:
                                (free / F.greatest(1 - F.col("covered"), F.lit(unknown))).alias("backoff"))
     chance = F.when(F.col("count") > 0, share * F.col("per_share")).otherwise(
         F.col("own") * F.coalesce("backoff", F.lit(1.0)))
-    base = F.log10((F.col("word_count") + 1) / F.lit(float((tokens + 1) * (distinct + 1))))
+    base = F.log10((F.col("word_count") + 1) / F.lit(float(tokens + distinct + 1)))
     return known.join(contexts, "previous", "left").select(
         "previous", "word", F.log10(chance).alias("log_chance"), base.alias("log_base"),
         (F.col("word_count") > 0).alias("known")), tokens, distinct
