@@ -91,6 +91,14 @@ def calendar_periods(spine: DataFrame) -> DataFrame:
     )
 
 
+def date_dimension(spine: DataFrame) -> DataFrame:
+    """All attributes of a date in one table, one row per ``date_day``."""
+    whole = calendar_days(spine)
+    for part in (calendar_weeks, calendar_iso_weeks, calendar_periods, calendar_prior_year):
+        whole = whole.join(part(spine), "date_day")
+    return whole
+
+
 def calendar_prior_year(spine: DataFrame, same_weekday_lag: int = 364) -> DataFrame:
     """Prior-year dates: the same month and day a year earlier, and 364 days back (same weekday)."""
     d = F.col("date_day")

@@ -106,8 +106,8 @@ def _evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def parse_items(items: DataFrame) -> DataFrame:
-    """Typed view of raw items: the parsed fields next to the verbatim ones."""
+def parse_items(items: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Typed view of raw items: the parsed fields next to the verbatim ones and the columns ``also``."""
     started = parse_day_first_timestamp(_col(items, "Data"), _col(items, "Hora"))
     ended = parse_day_first_timestamp(_col(items, "DataSaida"), _col(items, "HoraSaida"))
     verbatim = [n for n in LIST_FIELDS if n not in ("Modified", "Created")]
@@ -120,6 +120,7 @@ def parse_items(items: DataFrame) -> DataFrame:
         _col(items, "ID").try_cast("bigint").alias("item_id"),
         parse_utc_instant(_col(items, "Modified")).alias("modified"),
         _col(items, "Created").alias("created"),
+        *also,
     ).withColumn("elapsed_seconds", F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")))
     return _evaluated_once(typed)
 
@@ -158,6 +159,21 @@ def spans_lunch(started: Column, ended: Column, lunch_start: int = LUNCH_START,
     return (seconds_of_day(started) < F.lit(lunch_start)) & (seconds_of_day(ended) > F.lit(lunch_end))
 
 
+def _worked_hours(closed: Column, lunch_start: int = LUNCH_START, lunch_end: int = LUNCH_END) -> Column:
+    """Hours of a parsed item, less the lunch hour of a valid closed one that spans it."""
+    hours = F.col("elapsed_seconds") / F.lit(3600.0)
+    lunch = spans_lunch(F.col("started_at"), F.col("ended_at"), lunch_start, lunch_end)
+    return F.when(closed & lunch, hours - F.lit(1.0)).otherwise(hours)
+
+
+def judge_items(items: DataFrame, also: tuple[str, ...] = (), max_hours: float = 24, max_quantity: float = 10000,
+                max_id_length: int = 7) -> DataFrame:
+    """Every item parsed, with ``in_log``, whether :func:`clean_work_log` keeps it, and its ``hours`` there."""
+    closed = _closed_valid(max_hours, max_quantity, max_id_length)
+    in_log = F.coalesce(closed | _open_entry(), F.lit(False))
+    return parse_items(items, also).withColumns({"in_log": in_log, "hours": F.when(in_log, _worked_hours(closed))})
+
+
 def clean_work_log(items: DataFrame, since=None, max_hours: float = 24, max_quantity: float = 10000,
                    max_id_length: int = 7, lunch_start: int = LUNCH_START,
                    lunch_end: int = LUNCH_END, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -170,11 +186,9 @@ def clean_work_log(items: DataFrame, since=None, max_hours: float = 24, max_quan
     """
     parsed = parse_items(filter_modified_since(items, since))
     closed = _closed_valid(max_hours, max_quantity, max_id_length)
-    hours = F.col("elapsed_seconds") / F.lit(3600.0)
-    lunch = spans_lunch(F.col("started_at"), F.col("ended_at"), lunch_start, lunch_end)
     return (parsed.where(closed | _open_entry())
             .select("order_id", "quantity", "started_at", "ended_at",
-                    F.when(closed & lunch, hours - F.lit(1.0)).otherwise(hours).alias("hours"),
+                    _worked_hours(closed, lunch_start, lunch_end).alias("hours"),
                     "item_id", "modified", "created", *keep))
 
 

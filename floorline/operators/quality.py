@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,29 @@ def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
             .groupBy(column).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+@dataclass(frozen=True)
+class DataTest:
+    """A test declared on a column of a published model: ``not_null``, ``unique`` or ``accepted_values``."""
+
+    model: str
+    column: str
+    kind: str
+    values: tuple = ()
+
+    def violations(self, df: DataFrame) -> DataFrame:
+        if self.kind == "accepted_values":
+            return check_accepted_values(df, self.column, self.values)
+        return {"not_null": check_not_null, "unique": check_unique}[self.kind](df, self.column)
+
+
+def run_data_tests(tests: tuple[DataTest, ...], models: dict[str, DataFrame]) -> DataFrame:
+    """One row per test with its number of violations; a failing test doesn't stop the others."""
+    return reduce(DataFrame.unionByName, [
+        test.violations(models[test.model]).agg(F.count("*").alias("failures")).select(
+            F.lit(test.model).alias("model"), F.lit(test.column).alias("column_name"), F.lit(test.kind).alias("test"),
+            "failures", (F.col("failures") == 0).alias("passed")) for test in tests])
+
+
 def catalog_missing_lookups(products: DataFrame, tax_classes: DataFrame, brands: DataFrame,
                             groups: DataFrame) -> DataFrame:
     """Active products whose tax class, brand or group code is NULL or matches no lookup row."""

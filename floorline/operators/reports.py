@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorline.functions.rounding import ratio_or_null
-from floorline.functions.text import trailing_number
+from floorline.functions.text import normalize_label, trailing_number
 from floorline.operators.erp import parse_erp_date
 from floorline.operators.marts import _date, _midnight, filter_by_completion
 
@@ -127,6 +127,18 @@ def cell_daily_output(log_with_cell: DataFrame) -> DataFrame:
     )
 
 
+def clock_out_type_output(log_with_labels: DataFrame) -> DataFrame:
+    """Entries, units and hours per movement type, exit type and cell label, open entries included.
+
+    Labels are upper-cased as typed; only the ``í`` of a movement type is
+    folded first, so ``Saída`` and ``saida`` count together.
+    """
+    return log_with_labels.groupBy(
+        normalize_label(F.col("TipoMovimento"), fold_accent=True).alias("movement_type"),
+        normalize_label(F.col("TipoSaida")).alias("exit_type"), normalize_label(F.col("Celula")).alias("cell_label"),
+    ).agg(F.count(F.lit(1)).alias("entries"), F.sum("quantity").alias("quantity"), F.sum("hours").alias("hours"))
+
+
 def _month(c: str = "started_at"):
     return F.trunc(F.to_date(c), "month")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorline.operators import calendar, erp, marts, staging
+from floorline.operators.quality import DataTest, run_data_tests
 from floorline.plans.models import ShopFloorModels
 from floorline.plans.worklog_jobs import WORK_LOG
 from floorline.sources.sinks import publish_models, truncate_and_load
@@ -32,6 +33,26 @@ def erp_orders_load(models: ShopFloorModels, store: TableStore) -> str:
     return truncate_and_load(staged, store, LANDED_ORDERS)
 
 
+DATE_DIMENSION = "date_dimension"
+DATA_TESTS = (
+    DataTest(WORK_LOG, "order_id", "not_null"),
+    DataTest(WORK_LOG, "order_id", "unique"),
+    DataTest(WORK_LOG, "quantity", "accepted_values", (0, 1, 2, 3, 4, 5)),
+    DataTest(DATE_DIMENSION, "date_day", "not_null"),
+    DataTest(DATE_DIMENSION, "date_day", "unique"),
+)
+
+
+def publish_date_dimension(spark: SparkSession, as_of, store: TableStore) -> str:
+    """Store the date dimension up to ``as_of`` as one table and return its path."""
+    return store.write(DATE_DIMENSION, calendar.date_dimension(calendar.date_spine(spark, as_of)).coalesce(1))
+
+
+def data_test_report(store: TableStore) -> DataFrame:
+    """Run every declared data test on the published tables."""
+    return run_data_tests(DATA_TESTS, {model: store.read(model) for model in {test.model for test in DATA_TESTS}})
+
+
 def refresh_models(spark: SparkSession, models: ShopFloorModels, store: TableStore) -> DataFrame:
     """Reload ERP orders, rebuild every model over the stored work log and publish them.
 
@@ -73,7 +94,10 @@ def refresh_models(spark: SparkSession, models: ShopFloorModels, store: TableSto
              "calendar_iso_weeks": calendar.calendar_iso_weeks(spine),
              "calendar_periods": calendar.calendar_periods(spine),
              "calendar_prior_year": calendar.calendar_prior_year(spine)}
+    date_dimension = publish_date_dimension(spark, as_of, store)
+    views[DATE_DIMENSION] = spark.read.parquet(date_dimension)
     published = publish_models(views, store)
+    published[DATE_DIMENSION] = date_dimension
     published.update(publish_models(mart_models, store, materialize=tuple(mart_models)))
     published["product_cycle_time"] = store.current_path("product_cycle_time")
     rows = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"))

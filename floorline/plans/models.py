@@ -36,27 +36,15 @@ def feed_day(pages: DataFrame, utc_offset_hours: int = FLOOR_UTC_OFFSET) -> Data
     return pages.agg(local_date_of_instant(F.min("fetched_at"), utc_offset_hours).alias("day"))
 
 
-def merge_feed(stored_items: DataFrame, revisions: DataFrame, since_mark: bool = True) -> DataFrame:
+def merge_feed(stored_items: DataFrame, revisions: DataFrame) -> DataFrame:
     """Stored raw items upserted with feed revisions: one winning revision per item ID.
 
-    Only revisions modified at or after the stored high-water mark take part
-    (the mark is a one-row aggregate, joined as a single broadcast row); the
-    rest could never win. Re-applying a page changes nothing. The stored
-    items need not be one per ID yet: the winner is a maximum over a total
-    order, so deduplicating before or after the union gives the same rows,
-    and doing it once after the union costs a single shuffle.
-
-    The mark assumes revisions arrive in time order, as a polled feed
-    delivers them. Without ``since_mark`` every revision takes part and the
-    result does not depend on the order in which revisions are applied.
+    Every delivered revision takes part, also one older than other items'
+    revisions: an item may first arrive late. The winner is a maximum over a
+    total order, so neither the order of delivery nor repeated pages matter,
+    and the stored items need not be one per ID yet.
     """
-    if not since_mark:
-        return cleaning.latest_revision(stored_items.unionByName(revisions))
-    mark = F.broadcast(cleaning.high_water_mark(stored_items))
-    modified = cleaning.parse_utc_instant(F.col("Modified"))
-    recent = (revisions.join(mark, F.col("mark").isNull() | (modified >= F.col("mark")), "inner")
-              .drop("mark"))
-    return cleaning.latest_revision(stored_items.unionByName(recent))
+    return cleaning.latest_revision(stored_items.unionByName(revisions))
 
 
 class ShopFloorModels:
@@ -125,6 +113,18 @@ class ShopFloorModels:
         """The current clean work log: snapshot plus change feed."""
         return cleaning.clean_work_log(self.merged_items)
 
+    @cached_property
+    def revisions(self) -> DataFrame:
+        """Every raw revision that the snapshot and the feed delivered."""
+        return self.snapshot.unionByName(feed_revisions(self.pages))
+
+    @cached_property
+    def halls_log(self) -> DataFrame:
+        """The current work log of the main and the finishing hall, with the work-cell label."""
+        finishing = read_snapshot(self.spark, f"{self.data_dir}/finish_entries.parquet", id_type="bigint")
+        return cleaning.clean_work_log(self.merged_items, keep=("Celula",)).unionByName(
+            cleaning.clean_work_log(cleaning.latest_revision(finishing), keep=("Celula",)))
+
     @cached_property
     def intervals(self) -> DataFrame:
         return staging.work_intervals(self.work_log)

@@ -8,14 +8,16 @@ into a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorline.operators import calendar, estimates, intervals, marts, quality, reports, robust
+from floorline.operators import calendar, cleaning, estimates, flow, intervals, marts, planning, quality, reports, robust
 from floorline.operators import models as learned
 from floorline.plans import erp_jobs, worklog_jobs
-from floorline.plans.models import ShopFloorModels
-from floorline.session import new_run_dir
+from floorline.plans.models import FLOOR_UTC_OFFSET, ShopFloorModels
+from floorline.session import materialize, new_run_dir
 from floorline.sources.store import TableStore
 from floorline.sources.worklog import page_items as flatten_pages
 
@@ -71,6 +73,13 @@ def worklog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(worklog_jobs.REJECTS)
 
 
+def worklog_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every revision of every item with the period in which it held; returns the table."""
+    store = _store(spark, "worklog_revision_history")
+    worklog_jobs.write_history(_single_use(spark, data_dir).revisions, store)
+    return store.read(worklog_jobs.HISTORY)
+
+
 # ---- ERP -------------------------------------------------------------------
 
 def erp_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +187,15 @@ def check_quantity_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
                                          (0, 1, 2, 3, 4, 5))
 
 
+def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the work log, publish the date dimension and run every declared data test on them."""
+    m = _single_use(spark, data_dir)
+    store = _store(spark, "data_test_report")
+    worklog_jobs.full_load(m.snapshot, store)
+    erp_jobs.publish_date_dimension(spark, m.as_of, store)
+    return erp_jobs.data_test_report(store)
+
+
 def catalog_missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ShopFloorModels(spark, data_dir)
     return quality.catalog_missing_lookups(m.table("produtos"), m.table("class_fiscal"),
@@ -244,6 +262,11 @@ def cell_daily_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cell_daily_output(_single_use(spark, data_dir).snapshot_log_with_cell)
 
 
+def clock_out_type_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = ("TipoMovimento", "TipoSaida", "Celula")
+    return reports.clock_out_type_output(cleaning.clean_work_log(_single_use(spark, data_dir).snapshot_items, keep=labels))
+
+
 def product_line_monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ShopFloorModels(spark, data_dir)
     return reports.product_line_monthly_output(m.produced, m.orders)
@@ -344,6 +367,11 @@ def daily_output_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.forecast_daily_output(log, last_day)
 
 
+def product_line_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past week's forecast per work cell and day against the realised output."""
+    return planning.forecast_accuracy(cell_daily_output(spark, data_dir), _single_use(spark, data_dir).as_of)
+
+
 def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's four result sets as (feed, row) pairs, each row as JSON text."""
     m = ShopFloorModels(spark, data_dir)
@@ -365,3 +393,39 @@ def order_remaining_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of work left on every unfinished order, from its product's cycle time."""
     m = ShopFloorModels(spark, data_dir)
     return reports.order_remaining_work(reports.order_progress(m.orders, m.known), m.orders, m.cycle)
+
+
+# ---- movement through the cells, and plans ---------------------------------------
+
+def order_cell_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where orders move from one work cell to another in both halls, and how long they wait between."""
+    return flow.cell_handoffs(flow.cell_visits(_single_use(spark, data_dir).halls_log))
+
+
+def order_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flow.order_routes(flow.cell_visits(_single_use(spark, data_dir).halls_log))
+
+
+def waiting_orders(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Open orders that nobody works on at ``now``, by default the midnight that ends the feed's day."""
+    m = _single_use(spark, data_dir)
+    now = F.lit(str(now or m.as_of + dt.timedelta(days=1))).cast("timestamp_ntz")
+    visits = materialize(flow.cell_visits(m.halls_log), "waiting_orders")
+    orders = planning.open_orders(m.latest_orders).select(F.col("NUMERO").alias("order_id"))
+    return flow.waiting_orders(orders, visits, flow.cell_handoffs(visits), now)
+
+
+def cell_backlog_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each work cell gets through its open orders, and which miss their delivery date."""
+    m = ShopFloorModels(spark, data_dir)
+    return planning.cell_backlog_schedule(m.latest_orders, m.cycle, m.table("produtos"), cell_daily_output(spark, data_dir), m.as_of)
+
+
+def delivery_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _single_use(spark, data_dir)
+    return planning.delivery_load_plan(m.latest_orders, m.table("produtos"))
+
+
+def late_entry_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _single_use(spark, data_dir)
+    return planning.late_entry_nowcast(m.work_log, m.as_of, FLOOR_UTC_OFFSET)

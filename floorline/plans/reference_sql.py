@@ -3,7 +3,8 @@
 Each model is one ``SELECT`` in ``sql/<file>.sql`` over the raw input tables
 (registered as views under their names) or over other models. A query's
 statement is its model preceded, as common table expressions, by every model
-it depends on, so each statement runs on its own. The SQL is written for
+it depends on. Some read the ERP order lines and the product catalogue as
+views of their own (``GIVEN``). The SQL is written for
 DuckDB and states the same result as the Spark job by other means (window
 ``row_number`` instead of aggregates, ``IN`` instead of semi joins).
 """
@@ -27,8 +28,6 @@ MODELS: dict[str, tuple[str, dict[str, str], tuple[str, ...]]] = {
     "worklog_rejects": ("worklog_rejects", {}, ("snapshot_parsed",)),
     "worklog_changes": ("worklog_changes", {}, ("snapshot_log", "work_log")),
     "work_intervals": ("work_intervals", {}, ("work_log",)),
-    "erp_order_lines": ("erp_order_lines", {}, ()),
-    "product_catalog": ("product_catalog", {}, ()),
     "erp_orders_load": ("erp_orders_load", {}, ("erp_order_lines", "product_catalog")),
     "latest_order_rows": ("latest_order_rows", {}, ("erp_orders_load",)),
     "order_dimension": ("order_dimension", {}, ("latest_order_rows",)),
@@ -88,6 +87,9 @@ MODELS: dict[str, tuple[str, dict[str, str], tuple[str, ...]]] = {
                              ("order_progress", "order_dimension", "product_cycle_time")),
 }
 
+# Tables that statements read besides the inputs. Their rules are tested on rows worked out by hand.
+GIVEN = ("erp_order_lines", "product_catalog")
+
 # Named job -> the model whose rows it returns.
 QUERY_MODELS = {
     "page_items": "page_revisions",
@@ -107,7 +109,7 @@ def _body(model: str) -> str:
 
 def _ordered_dependencies(model: str, seen: list[str]) -> list[str]:
     for dependency in MODELS[model][2]:
-        if dependency not in seen:
+        if dependency not in seen and dependency not in GIVEN:
             _ordered_dependencies(dependency, seen)
             seen.append(dependency)
     return seen
@@ -129,6 +131,12 @@ def reference_queries() -> list[str]:
     return sorted((set(MODELS) - internal) | set(QUERY_MODELS))
 
 
+def needs_given(query: str) -> bool:
+    """Whether the statement of ``query`` reads one of the ``GIVEN`` tables."""
+    model = QUERY_MODELS.get(query, query)
+    return any(name in GIVEN for part in [*_ordered_dependencies(model, []), model] for name in MODELS[part][2])
+
+
 def compose_sql(select: str, needs: tuple[str, ...]) -> str:
     """A statement running ``select`` over the named models (and what they read)."""
     needed: list[str] = []

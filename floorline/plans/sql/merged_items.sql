@@ -1,5 +1,4 @@
--- Snapshot items upserted with the feed revisions modified at or after the
--- snapshot's high-water mark; one winning revision per item ID.
+-- Snapshot items upserted with the feed revisions; one winning revision per item ID.
 SELECT ID, OrdemProducao, Data, Hora, DataSaida, HoraSaida, Quantidade, TipoMovimento,
        TipoSaida, Celula, Modified, Created
 FROM (
@@ -16,9 +15,6 @@ FROM (
         SELECT coalesce(ID, item_id) AS ID, OrdemProducao, Data, Hora, DataSaida, HoraSaida,
                Quantidade, TipoMovimento, TipoSaida, Celula, Modified, Created
         FROM page_revisions
-        WHERE (SELECT max(try_strptime(Modified, '%Y-%m-%dT%H:%M:%SZ')) FROM snapshot_items) IS NULL
-           OR try_strptime(Modified, '%Y-%m-%dT%H:%M:%SZ')
-              >= (SELECT max(try_strptime(Modified, '%Y-%m-%dT%H:%M:%SZ')) FROM snapshot_items)
     ) candidates
 ) ranked
 WHERE rn = 1

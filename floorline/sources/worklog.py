@@ -48,9 +48,10 @@ JSON_PAGE_SCHEMA = T.StructType([
 ])
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed list items with an all-text schema, one column per field."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+def read_snapshot(spark: SparkSession, path: str, id_type: str = "string") -> DataFrame:
+    """Read landed list items as text, one column per field; some lists store the ID as ``id_type``."""
+    schema = T.StructType([T.StructField("ID", T._parse_datatype_string(id_type)), *SNAPSHOT_SCHEMA.fields[1:]])
+    return spark.read.schema(schema).parquet(path).withColumn("ID", F.col("ID").cast("string"))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
