@@ -59,6 +59,16 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).parquet(path)
 
 
+def json_items(value: Column) -> Column:
+    """The items of a JSON page in the shape of :func:`read_pages`."""
+    return F.transform(value, lambda item: F.struct(
+        item["id"].alias("id"),
+        item["eTag"].alias("eTag"),
+        F.transform(F.map_entries(item["fields"]),
+                    lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"))).alias("fields"),
+    ))
+
+
 def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read raw JSON pages as fetched from the list's web interface.
 
@@ -69,21 +79,11 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.schema(JSON_PAGE_SCHEMA).option("multiLine", True).json(path)
            .select("*", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_modification_time").alias("_mtime")))
-    items = F.transform(
-        F.col("value"),
-        lambda item: F.struct(
-            item["id"].alias("id"),
-            item["eTag"].alias("eTag"),
-            F.transform(F.map_entries(item["fields"]),
-                        lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"))
-                        ).alias("fields"),
-        ),
-    )
     return raw.select(
         F.xxhash64("_file").alias("page_id"),
         F.col("_mtime").alias("fetched_at"),
         F.col("`@odata.nextLink`").alias("next_link"),
-        items.alias("value"),
+        json_items(F.col("value")).alias("value"),
     )
 
 
@@ -91,22 +91,28 @@ def page_items(pages: DataFrame) -> DataFrame:
     """One row per delivered item revision, one text column per list field.
 
     A page landed twice yields its items twice; a NULL or empty ``value``
-    yields nothing. A field's value is that of the first name/value pair whose
-    name equals the field name ignoring case; values are verbatim and unknown
-    names are ignored. Names are upper-cased once per item (the only lambda,
-    which Spark interprets row by row); each field is then found with
-    ``array_position``, which is code-generated.
+    yields nothing.
+    """
+    return item_fields(pages.select("page_id", "fetched_at", F.explode("value").alias("item")), "page_id", "fetched_at")
+
+
+def item_fields(revisions: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, then ``item_id`` and the list fields of the column ``item``.
+
+    A field's value is that of the first name/value pair whose name equals the
+    field name ignoring case; values are verbatim and unknown names are
+    ignored. Names are upper-cased once per item (the only lambda, which Spark
+    interprets row by row); each field is then found with ``array_position``,
+    which is code-generated.
     """
-    revisions = pages.select("page_id", "fetched_at", F.explode("value").alias("item"))
     names = F.transform(F.col("item.fields"), lambda pair: F.upper(pair["name"]))
     values = F.col("item.fields.value")
 
     def field(name: str) -> Column:
         return F.get(values, F.array_position(F.col("_names"), name.upper()).cast("int") - 1)
 
-    return (revisions.select("page_id", "fetched_at", "item", names.alias("_names"))
-            .select("page_id", "fetched_at", F.col("item.id").alias("item_id"),
-                    *[field(name).alias(name) for name in LIST_FIELDS]))
+    return (revisions.select(*keep, "item", names.alias("_names"))
+            .select(*keep, F.col("item.id").alias("item_id"), *[field(name).alias(name) for name in LIST_FIELDS]))
 
 
 def feed_revisions(pages: DataFrame) -> DataFrame:
