@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from floorline.llm.batches import map_blocks, read_table
 from floorline.llm.bitmaps import contained, hash_bitmaps
 from floorline.llm.hashing import mix
-from floorline.llm.words import Words, blocks, split_words
+from floorline.llm.words import BLOCK_BYTES, blocks, split_words
 from floorline.session import materialize
 
 BLANKS, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -48,7 +48,7 @@ def count_phrases(df: DataFrame, length: int, wanted: Callable[[Callable[[int, i
     part of every phrase, and says which phrases to count.
     """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES // 4):
             words = split_words(block.column("text"), BLANKS, STOPS, lower=True)
             language = _language_hashes(block.column("lang"))
             n = max(len(words) - length + 1, 0)
