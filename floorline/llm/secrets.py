@@ -21,8 +21,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # name = "literal", "name": 'literal', name: bare-word, name = OTHER_NAME, name: type = "literal"
 TYPE = r"""[A-Za-z_][\w.]*(?:\[[^\]=\n]{0,80}\]{1,3}|<[^>=\n]{0,80}>{1,3})?(?:\[\])?[?!]?"""
 ASSIGNMENT = re.compile(
-    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]{{0,80}})["']?[ \t]*"""
-    rf"""(?:[?!]?:[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE}){{0,9}}(?:[ \t]+=(?![=>])|=(?=["']))|:=|=>|[:=])[ \t]*"""
+    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*"""
+    rf"""(?:[?!]?:[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE})*+(?:[ \t]+=(?![=>])|=(?=["']))|:=|=>|[:=])[ \t]*"""
     r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How much a part of the target's name speaks for a secret.
