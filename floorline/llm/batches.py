@@ -55,6 +55,14 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
     return map_stream(df, lambda batches: map(make(), batches), schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read_table(spark, data_dir: str, name: str) -> DataFrame:
     """One input table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorline.llm.batches import read_table
+from floorline.llm.batches import free_name, read_table
 from floorline.session import materialize
 
 WINDOW_WORDS = 10
@@ -76,9 +76,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``documents`` that hold no window of an item."""
-    found = find_contamination(documents, benchmark).where("n_hit > 0").select(F.col("row").alias("_row"))
-    return (documents.withColumn("_row", F.monotonically_increasing_id())
-            .join(found, "_row", "left_anti").drop("_row"))
+    row = free_name(documents, "_row")
+    found = find_contamination(documents, benchmark).where("n_hit > 0").select(F.col("row").alias(row))
+    return documents.withColumn(row, F.monotonically_increasing_id()).join(found, row, "left_anti").drop(row)
 
 
 def document_contamination(spark, data_dir: str) -> DataFrame:

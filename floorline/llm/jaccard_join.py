@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorline.llm.batches import map_columns, map_stream, read_table
+from floorline.llm.batches import free_name, map_columns, map_stream, read_table
 from floorline.llm.components import connected
 from floorline.llm.hashing import WordHashes, lower_words, mix
 from floorline.session import materialize
@@ -190,12 +190,12 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
 
 def keep_one_per_group(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Rows of ``df`` without the similar ones of another: the first row of the smallest doc_id stays."""
+    row = free_name(df, "_row")
     groups = similar_groups(df, percent, size)
     alone = F.when(F.col("root").isNull(), F.col("row"))
     kept = groups.groupBy("root", alone.alias("alone")).agg(
-        F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row")).getField("row").alias("_row"))
-    return (df.withColumn("_row", F.monotonically_increasing_id())
-            .join(kept.select("_row"), "_row", "left_semi").drop("_row"))
+        F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row")).getField("row").alias(row))
+    return df.withColumn(row, F.monotonically_increasing_id()).join(kept.select(row), row, "left_semi").drop(row)
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorline.llm.batches import map_columns, read_table
+from floorline.llm.batches import free_name, map_columns, read_table
 from floorline.llm.hashing import WordHashes, lower_words, mix
 from floorline.session import materialize
 
@@ -143,8 +143,9 @@ def judge_documents(df: DataFrame) -> DataFrame:
 
 def keep_good_documents(df: DataFrame) -> DataFrame:
     """Rows of ``df`` that pass, without their boilerplate lines; columns as in ``df``."""
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    verdicts = judge_documents(df).where("kept").select(F.col("row").alias("_row"), F.col("boilerplate").alias("_cut"))
+    row, lines = free_name(df, "_row"), free_name(df, "_cut")
+    numbered = df.withColumn(row, F.monotonically_increasing_id())
+    verdicts = judge_documents(df).where("kept").select(F.col("row").alias(row), F.col("boilerplate").alias(lines))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
     def without(text, cut):
@@ -154,9 +155,9 @@ def keep_good_documents(df: DataFrame) -> DataFrame:
 
     def make():
         return lambda columns: columns | {"text": [
-            without(text, cut and set(cut)) for text, cut in zip(columns["text"], columns["_cut"])]}
+            without(text, cut and set(cut)) for text, cut in zip(columns["text"], columns[lines])]}
 
-    return map_columns(numbered.join(verdicts, "_row"), make, schema)
+    return map_columns(numbered.join(verdicts, row), make, schema)
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
