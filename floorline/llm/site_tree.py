@@ -32,6 +32,9 @@ ASIDE_LABELS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar",
     "social", "sponsored", "subscribe", "widget",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold text rather than lay out a page; see _is_labelled.
+TEXT_TAGS = HEADINGS | {"p", "li", "dt", "dd", "td", "th", "blockquote", "pre", "figcaption", "summary"}
 MAIN_TAGS = {"article", "main"}
 NEUTRAL, MAIN, ASIDE = 0, 1, 2
 # Elements below this importance, 0 to 1, are taken off the page.
@@ -41,9 +44,37 @@ CONTENT_WEIGHT = 0.8
 MAIN_BONUS = 0.2
 
 
+def _is_labelled(tag: str, labels: list[str]) -> bool:
+    """Whether a class, id or role marks an aside.
+
+    One word of a label is enough for a container ("sidebar-left"). An element
+    of text needs a label of such words alone: "ad" or "social-share" mark an
+    aside, "share-price" or "header-1" don't.
+    """
+    words = [set(re.split("[-_]", label)) for label in labels]
+    if tag in TEXT_TAGS:
+        return any(w <= ASIDE_LABELS - {"header"} for w in words)
+    return any(w & ASIDE_LABELS for w in words)
+
+
+def _join_sections(blocks: list[dict]) -> None:
+    """Give each heading the node of the text under it, so that both stay or go together."""
+    under = None
+    for block in reversed(blocks):
+        parent = block.pop("heading_in")
+        block["counts"] = True
+        if parent is None:
+            under = block["node"]
+        elif under and under.startswith(parent):
+            block.update(node=under, counts=False)
+
+
 def page_blocks(page: str) -> list[dict]:
     """The page's blocks of text in order: ``node`` (its path of tags and labels), ``style``, ``part`` and ``text``.
 
+    A heading has the node of the text under it and doesn't count (``counts``)
+    for that node's importance.
+
     Elements labelled as an aside are left out, except those around the page's
     article, or around its main element if it has no article: such a label
     speaks of the layout. Of several articles, those inside the fewest labelled
@@ -57,9 +88,12 @@ def page_blocks(page: str) -> list[dict]:
     def close_block():
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            path, part, around = next((t[1:] for t in reversed(open_tags) if t[0] in BLOCKS), ("", NEUTRAL, ()))
+            i = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] in BLOCKS), None)
+            tag, path, part, around = ("", "", NEUTRAL, ()) if i is None else open_tags[i]
+            parent = None if tag not in HEADINGS else open_tags[i - 1][1] if i else ""
             if part != ASIDE:
-                blocks.append(({"node": path, "style": " ".join(inline), "part": part, "text": text}, around))
+                blocks.append(({"node": path, "style": " ".join(inline), "part": part, "text": text,
+                                "heading_in": parent}, around))
         texts.clear()
         inline.clear()
 
@@ -94,7 +128,7 @@ def page_blocks(page: str) -> list[dict]:
             continue
         labels = " ".join("".join(filter(None, groups)) for groups in LABELS.findall(match[4])).lower().split()
         _, path, part, around = open_tags[-1] if open_tags else ("", "", NEUTRAL, ())
-        labelled = any(word in ASIDE_LABELS for label in labels for word in re.split("[-_]", label))
+        labelled = _is_labelled(tag, labels)
         if part == ASIDE or tag in ASIDE_TAGS or tag == "header" and part != MAIN:
             part = ASIDE
         elif tag in MAIN_TAGS:
@@ -109,7 +143,9 @@ def page_blocks(page: str) -> list[dict]:
     found = declared["article"] or declared["main"]
     fewest = min(map(len, found), default=0)
     layout = {element for around in found if len(around) == fewest for element in around}
-    return [block for block, around in blocks if layout.issuperset(around)]
+    kept = [block for block, around in blocks if layout.issuperset(around)]
+    _join_sections(kept)
+    return kept
 
 
 def _dispersion(blocks: DataFrame, value: str) -> DataFrame:
@@ -127,7 +163,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     the entropy of its content and of its presentation over the site: what
     looks and reads the same everywhere says little about a page. Elements of
     low importance go, inside a declared article too, which only adds to the
-    importance. Declared menus, adverts and the like always go. Copies of a
+    importance; a heading stays with the text under it. Declared menus, adverts and the like always go. Copies of a
     page count once, so they don't remove its text.
     """
     def make():
@@ -141,8 +177,8 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     parsed = materialize(map_columns(
         pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html"), make,
         "row long, page_id long, url string, host string, "
-        "blocks array<struct<node: string, style: string, part: int, text: string>>"), "pages")
-    hashed = F.transform("blocks", lambda b: F.struct(
+        "blocks array<struct<node: string, style: string, part: int, text: string, counts: boolean>>"), "pages")
+    hashed = F.transform(F.filter("blocks", lambda b: b["counts"]), lambda b: F.struct(
         F.xxhash64(b["node"]).alias("node"), F.xxhash64(b["text"]).alias("text"), F.xxhash64(b["style"]).alias("style"),
         b["part"].alias("part")))
     pages_once = parsed.select("host", hashed.alias("blocks")).withColumn(
@@ -150,11 +186,12 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     tree = pages_once.select("host", F.inline("blocks"))
     importance = (CONTENT_WEIGHT * F.col("text") + (1 - CONTENT_WEIGHT) * F.col("style")
                   + F.when(F.col("part") == MAIN, MAIN_BONUS).otherwise(0.0))
-    low = _dispersion(tree, "text").join(_dispersion(tree, "style").drop("part"), ["host", "node"]).where(
-        importance < MIN_IMPORTANCE).select("host", "node")
+    # Both lists are stored, so that Spark knows their size: short ones are broadcast, and the texts stay where they are.
+    low = materialize(_dispersion(tree, "text").join(_dispersion(tree, "style").drop("part"), ["host", "node"]).where(
+        importance < MIN_IMPORTANCE).select("host", "node"), "pages")
     nodes = parsed.select("row", "host", F.explode(F.array_distinct(F.transform(
         "blocks", lambda b: F.xxhash64(b["node"])))).alias("node"))
-    cut = nodes.join(low, ["host", "node"]).groupBy("row").agg(F.collect_list("node").alias("cut"))
+    cut = materialize(nodes.join(low, ["host", "node"]).groupBy("row").agg(F.collect_list("node").alias("cut")), "pages")
     kept = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.array_contains(
         F.coalesce("cut", F.array().cast("array<bigint>")), F.xxhash64(b["node"])))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")

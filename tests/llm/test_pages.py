@@ -43,6 +43,15 @@ def test_repeated_boxes_go_from_articles_and_copies_stay(spark):
     assert got == {**{i: f"Text {i}" for i in range(5)}, **{10 + i: "Copied" for i in range(50)}}
 
 
+def test_headings_stay_with_their_text(spark):
+    page = ("<article><h1>Dish {0}</h1><h2 id='header-1'>Ingredients</h2><ul><li>Thing {0}</li></ul>"
+            "<p class='share-price'>Price {0}</p><div class=x1><h3>Like it?</h3><span>Tell your friends</span></div></article>")
+    pages = spark.createDataFrame([(i, "http://f.example/", page.format(i)) for i in range(20)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_tree.extract_texts(pages).collect()}
+    assert got == {i: f"Dish {i}\nIngredients\nThing {i}\nPrice {i}" for i in range(20)}
+
+
 def arc(version, names, more, bodies):
     block = f"{version} 0 test\n{names}\n"
     out = f"filedesc://x 0.0.0.0 20200101000000 text/plain{more} {len(block)}\n{block}\n"
