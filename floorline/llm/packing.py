@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import TaskContext
@@ -21,6 +22,14 @@ OTHER_CUT = 64
 # Inside long sentences a cut is possible after every so many tokens.
 CUT_STEP = 64
 BLOCK_TOKENS = 256 * WINDOW
+# The tokenizer cuts a text into short forms, runs of letters, single digits and runs of other characters.
+LETTERS = "a-zß-öø-įı-ſа-џ"
+OTHERS = r"!-/:-@\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞"
+PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[{OTHERS}]+")
+PLAIN_TEXT = re.compile(rf"[ \t-\r0-9{LETTERS}{OTHERS}]*+")
+CACHED_PARTS = 1_000_000
+PARTS_AT_ONCE = 5_000
+CHARS_AT_ONCE = 4_000_000
 
 
 def best_cuts(positions: list[int], penalties: list[int], window: int = WINDOW) -> list[int]:
@@ -49,24 +58,68 @@ def best_cuts(positions: list[int], penalties: list[int], window: int = WINDOW)
     return cuts[::-1]
 
 
-def word_encoder(tokenizer, cache_size: int = 300_000) -> Callable[[str], bytes]:
-    """Text to ids (little-endian, 32 bits), for a tokenizer that drops white space and merges nothing across it.
+class PartEncoder:
+    """Texts to ids (little-endian, 32 bits) for the word tokenizer, which lower-cases and drops white space.
 
-    Words are coded once each; the cache is emptied when full.
+    The parts into which it cuts a text are coded once each; new ones go
+    through it together in one string, and the ids that end a part tell them
+    apart. That holds for common scripts. Words with other characters or with
+    a special token go through it whole, one by one. The cache is emptied when
+    full.
     """
-    known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > cache_size:
-            known.clear()
-            new = list(set(words))
-        for word, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+    def __init__(self, tokenizer, cache_size: int = CACHED_PARTS):
+        self.tokenizer, self.size = tokenizer, cache_size
+        self.known: dict[str, bytes] = {}
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.ends_part = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_part[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _plain_parts(self, text: str) -> list[str] | None:
+        lower = text.lower()
+        if PLAIN_TEXT.fullmatch(lower) and not any(token in text for token in self.special):
+            return PARTS.findall(lower)
+        return None
+
+    def _parts(self, text: str) -> list[str]:
+        parts = self._plain_parts(text)
+        if parts is None:
+            parts = []
+            for word in text.replace("\n", " ").split(" "):
+                found = self._plain_parts(word)
+                parts.extend([word] if found is None else found)
+        return parts
+
+    def _learn(self, new: list[str]) -> None:
+        whole = [part for part in new if not PARTS.fullmatch(part)]
+        for part, coded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self.known[part] = np.array(coded.ids, "<u4").tobytes()
+        plain = [part for part in new if part not in self.known] if whole else new
+        for at in range(0, len(plain), PARTS_AT_ONCE):
+            some = plain[at:at + PARTS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_part[ids]) + 1)).tolist()
+            coded = ids.tobytes()
+            self.known.update((part, coded[a:b]) for part, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [self._parts(text) for text in texts]
+        if len(self.known) > self.size:
+            self.known.clear()
+        self._learn(list(set().union(*cut).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+
+
+def _text_groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """Texts in order, in groups of about ``CHARS_AT_ONCE``; a null text is empty."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text or "")
+        held += len(group[-1])
+        if held >= CHARS_AT_ONCE:
+            yield group
+            group, held = [], 0
+    yield group
 
 
 def _pack_block(items: list[tuple], sentence_ends: np.ndarray, last: bool, window: int):
@@ -110,7 +163,7 @@ def pack_documents(df: DataFrame, tokenizer_file: str, window: int = WINDOW, end
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        encode = word_encoder(tokenizer)
+        encoder = PartEncoder(tokenizer)
         ends = [tokenizer.token_to_id(mark + suffix) for mark in ".!?" for suffix in ("", "</w>")]
         ends = np.array([i for i in ends if i is not None], "u4")
         sequence = TaskContext.get().partitionId() << 33
@@ -130,8 +183,9 @@ def pack_documents(df: DataFrame, tokenizer_file: str, window: int = WINDOW, end
 
         items, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = np.frombuffer(encode(text or "") + end, "<u4")
+            coded = (ids for group in _text_groups(batch["text"]) for ids in encoder.encode(group))
+            for doc_id, ids in zip(batch["doc_id"], coded):
+                tokens = np.frombuffer(ids + end, "<u4")
                 items.append((doc_id, tokens, 0, len(tokens)))
                 held += len(tokens)
                 if held >= BLOCK_TOKENS:
