@@ -23,6 +23,8 @@ PERCENT = 90
 SPARE_PARTS = 2
 # Sets searched together; larger groups are searched in pairs of such blocks.
 BLOCK_SETS = 1000
+# Keys that a task sorts at once, before the shuffle and after it.
+KEYS_AT_ONCE = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                         0x85EBCA77C2B2AE63], "u8")
 
@@ -69,6 +71,78 @@ def candidate_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys).view("i8") if keys else np.empty(0, "i8")
 
 
+def link_equal_keys(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order with one row each, and links ``a, b`` from the other rows of a key to that one."""
+    order = np.argsort(keys, kind="stable")
+    keys, rows = keys[order], rows[order]
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])
+    low = rows[first][np.cumsum(first) - 1]
+    linked = rows != low
+    pairs = np.unique(np.stack([rows[linked], low[linked]], axis=1), axis=0) if linked.any() else np.empty((0, 2), "i8")
+    return keys[first], rows[first], pairs[:, 0], pairs[:, 1]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: ordered or small values compress well so."""
+    return values.view("u1").reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
+def candidate_links(numbered: DataFrame, keys: int, percent: int, size: int) -> DataFrame:
+    """Links ``a, b`` that connect all rows of ``row, text`` with a common candidate key; ``keys`` is their rough number.
+
+    A task first links the rows that it holds itself and sends each key on
+    with one row, so a key common to many documents reaches the next task only
+    a few times. Keys travel in packed ranges, once.
+    """
+    spark = numbered.sparkSession
+    ranges = np.uint64(max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_AT_ONCE + 1))
+    half = np.uint64(32)
+
+    def pack(rows: list[int], found: list[np.ndarray]) -> dict:
+        owners = np.repeat(np.array(rows, "i8"), [len(k) for k in found])
+        values, owners, a, b = link_equal_keys(np.concatenate(found).view("u8"), owners)
+        place = ((values >> half) * ranges) >> half
+        cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
+        spans = list(zip(cuts, cuts[1:]))
+        base = rows[0]
+        return {"place": [int(place[i]) for i, _ in spans], "base": [base] * len(spans),
+                "keys": [_planes(values[i:j]) for i, j in spans],
+                "rows": [_planes((owners[i:j] - base).astype("u4")) for i, j in spans],
+                "a": np.array_split(a, len(spans)), "b": np.array_split(b, len(spans))}
+
+    def send(batches: Iterator[dict]) -> Iterator[dict]:
+        hashes, rows, found, held = WordHashes(), [], [], 0
+        for batch in batches:
+            for row, text in zip(batch["row"], batch["text"]):
+                own = candidate_keys(shingle_set(lower_words(text), hashes, size), percent)
+                if len(own):
+                    rows.append(row)
+                    found.append(own)
+                    held += len(own)
+                if held >= KEYS_AT_ONCE:
+                    yield pack(rows, found)
+                    rows, found, held = [], [], 0
+        if held:
+            yield pack(rows, found)
+
+    def link(batches: Iterator[dict]) -> Iterator[dict]:
+        packs = (pack for b in batches for pack in zip(b["place"], b["base"], b["keys"], b["rows"], b["a"], b["b"]))
+        for _, group in groupby(packs, key=lambda p: p[0]):
+            _, bases, values, rows, a, b = zip(*group)
+            _, _, more_a, more_b = link_equal_keys(
+                np.concatenate([_from_planes(v, "u8") for v in values]),
+                np.concatenate([_from_planes(r, "u4").astype("i8") + base for r, base in zip(rows, bases)]))
+            yield {"a": np.concatenate([*a, more_a]).astype("i8"), "b": np.concatenate([*b, more_b]).astype("i8")}
+
+    packed = map_stream(numbered.select("row", "text"), send,
+                        "place long, base long, keys binary, rows binary, a array<long>, b array<long>")
+    return map_stream(packed.repartition("place").sortWithinPartitions("place"), link, "a long, b long")
+
+
 class InvertedLists:
     """Which of some sets hold each shingle."""
 
@@ -146,23 +220,21 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
         def convert(columns: dict) -> dict:
             sets = [shingle_set(lower_words(text), hashes, size) for text in columns["text"]]
             return {"row": columns["row"], "doc_id": columns["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "set_id": [int(mix(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets],
-                    "keys": [candidate_keys(s, percent) for s in sets]}
+                    "set_id": [int(mix(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets]}
 
         return convert
 
     rows = materialize(map_columns(
-        numbered, make, "row long, doc_id long, n_shingles long, set_id long, keys array<long>"), "jaccard")
-    keys = rows.select("set_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    edges = keys.join(shared, "key").where("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
-    groups = connected(edges)
-
-    sizes = groups.groupBy("root").agg(F.count("*").alias("sets"))
+        numbered, make, "row long, doc_id long, n_shingles long, set_id long"), "jaccard")
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = connected(candidate_links(numbered, shingles, percent, size))
+
+    # Equal sets always lie in one group; the first row of each takes part in the search.
+    firsts = materialize(rows.groupBy("set_id").agg(F.min("row").alias("row")).join(
+        groups.withColumnRenamed("node", "row"), "row"), "jaccard")
+    sizes = firsts.groupBy("root").agg(F.count("*").alias("sets")).where("sets > 1")
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    chosen = (rows.groupBy("set_id").agg(F.min("row").alias("row"))
-              .join(groups.join(sizes, "root"), F.col("set_id") == F.col("node"))
-              .select("row", "set_id", "root", blocks.alias("blocks")))
+    chosen = firsts.join(sizes, "root").select("row", "set_id", "root", blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # A set meets every block of its group once, in the task of the two blocks.
     dealt = (numbered.select("row", "text").join(chosen, "row")
