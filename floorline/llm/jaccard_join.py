@@ -9,18 +9,22 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorline.llm.batches import free_name, map_columns, map_stream, read_table
+from floorline.llm.batches import free_name, map_stream, read_table
 from floorline.llm.components import connected
 from floorline.llm.hashing import WordHashes, lower_words, mix
 from floorline.session import materialize
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-# Parts of a set beyond those that similar sets may differ in; see candidate_keys.
-SPARE_PARTS = 2
+# Slots over which shingles are counted to tell common from rare ones, 4 MB of levels; see shingle_levels.
+LEVEL_BITS = 22
+LEVEL_SHIFT = np.uint64(64 - LEVEL_BITS)
+# Ranges of slots whose counts are summed in separate tasks.
+LEVEL_RANGES = 32
 # Sets searched together; larger groups are searched in pairs of such blocks.
 BLOCK_SETS = 1000
 # Keys that a task sorts at once, before the shuffle and after it.
@@ -40,34 +44,39 @@ def shingle_set(words: list[bytes], hashes: WordHashes, size: int = SHINGLE_WORD
     return np.unique(total)
 
 
-def candidate_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def candidate_keys(shingles: np.ndarray, levels: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of which two different sets of the given similarity share one at least.
 
     Shingles are dealt over m parts by their hash. Similar sets differ in at
-    most k shingles, k following from their sizes, so of m = k + 1 + SPARE_PARTS
-    parts more than SPARE_PARTS are equal; each key is the hash of a part. Sizes
-    are cut into levels so narrow that similar sets lie in the same or in
-    neighbouring ones, and every set has keys for its own level and the next.
-    Empty parts would join unrelated sets. They have no key unless a set has
-    more than SPARE_PARTS of them; otherwise a non-empty part must be equal too.
+    most k shingles, k following from their sizes, so m - k parts or more are
+    equal. In any fixed order of parts, the first equal one therefore lies among
+    the first k + 1 of either set; the hashes of these are the keys. Parts come
+    in the order of their rarest shingle, told by ``levels``, so those
+    that hold nothing but a passage found in many texts are left out, as are
+    empty ones. An inexact level costs time, never a link. Sizes are cut
+    into steps so narrow that similar sets lie in the same or in neighbouring
+    ones, and every set has keys for its own step and the next.
     """
     if not len(shingles):
         return np.empty(0, "i8")
     ratio, keys = 100 / percent, []
     own = math.floor(math.log(len(shingles)) / math.log(ratio))
-    for level in (own, own + 1):
-        differing = int((100 - percent) * 2 * ratio ** (level + 1) / (100 + percent))
+    for step in (own, own + 1):
+        differing = int((100 - percent) * 2 * ratio ** (step + 1) / (100 + percent))
         if not differing:
             continue  # only equal sets are similar
-        parts = differing + 1 + SPARE_PARTS
+        parts = differing + 1 + max(2, differing // 2)
         part = (shingles >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
-        filled, starts = np.unique(part[order], return_index=True)
+        filled, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
         sums = np.add.reduceat(mix(shingles[order]), starts)
-        if parts - len(filled) > SPARE_PARTS:
-            empty = np.setdiff1d(np.arange(parts, dtype="u8"), filled)
+        rarest = np.minimum.reduceat(levels[shingles[order] >> LEVEL_SHIFT], starts)
+        first = np.lexsort((sums, -sizes, rarest))[:differing + 1]
+        filled, sums = filled[first], sums[first]
+        if len(first) <= differing:
+            empty = np.setdiff1d(np.arange(parts, dtype="u8"), part)[:differing + 1 - len(first)]
             filled, sums = np.concatenate([filled, empty]), np.concatenate([sums, np.zeros(len(empty), "u8")])
-        keys.append(mix(sums + mix(filled * MULTIPLIERS[0] + np.uint64(level))))
+        keys.append(mix(sums + mix(filled * MULTIPLIERS[0] + np.uint64(step))))
     return np.concatenate(keys).view("i8") if keys else np.empty(0, "i8")
 
 
@@ -91,7 +100,28 @@ def _from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
 
 
-def candidate_links(numbered: DataFrame, keys: int, percent: int, size: int) -> DataFrame:
+def slot_counts(counts: np.ndarray) -> dict:
+    """A task's counts by range of slots, as columns."""
+    return {"part": list(range(LEVEL_RANGES)), "counts": [_planes(part) for part in np.split(counts, LEVEL_RANGES)]}
+
+
+def shingle_levels(counted: DataFrame) -> Broadcast:
+    """How common the shingles of each slot are, in steps of an eighth of a doubling, from ``part, counts`` of all tasks."""
+    def add(batches: Iterator[dict]) -> Iterator[dict]:
+        totals = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"]):
+                totals[part] = totals.get(part, 0) + _from_planes(counts, "u4").astype("u8")
+        for part, total in totals.items():
+            yield {"part": [part], "levels": [np.minimum(8 * np.log2(total + 1.0), 255).astype("u1").tobytes()]}
+
+    levels = np.zeros((LEVEL_RANGES, (1 << LEVEL_BITS) // LEVEL_RANGES), "u1")
+    for row in map_stream(counted.repartition("part"), add, "part int, levels binary").collect():
+        levels[row["part"]] = np.frombuffer(row["levels"], "u1")
+    return counted.sparkSession.sparkContext.broadcast(levels.reshape(-1))
+
+
+def candidate_links(numbered: DataFrame, levels: Broadcast, keys: int, percent: int, size: int) -> DataFrame:
     """Links ``a, b`` that connect all rows of ``row, text`` with a common candidate key; ``keys`` is their rough number.
 
     A task first links the rows that it holds itself and sends each key on
@@ -118,7 +148,7 @@ def candidate_links(numbered: DataFrame, keys: int, percent: int, size: int) ->
         hashes, rows, found, held = WordHashes(), [], [], 0
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
-                own = candidate_keys(shingle_set(lower_words(text), hashes, size), percent)
+                own = candidate_keys(shingle_set(lower_words(text), hashes, size), levels.value, percent)
                 if len(own):
                     rows.append(row)
                     found.append(own)
@@ -214,22 +244,29 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
     """
     numbered = df.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
 
-    def make():
-        hashes = WordHashes()
-
-        def convert(columns: dict) -> dict:
-            sets = [shingle_set(lower_words(text), hashes, size) for text in columns["text"]]
-            return {"row": columns["row"], "doc_id": columns["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "set_id": [int(mix(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets]}
-
-        return convert
-
-    rows = materialize(map_columns(
-        numbered, make, "row long, doc_id long, n_shingles long, set_id long"), "jaccard")
+    def describe(batches: Iterator[dict]) -> Iterator[dict]:
+        hashes, counts = WordHashes(), np.zeros(1 << LEVEL_BITS, "u4")
+        for batch in batches:
+            sets = [shingle_set(lower_words(text), hashes, size) for text in batch["text"]]
+            for shingles in sets:
+                np.add.at(counts, shingles >> LEVEL_SHIFT, 1)
+            none = [None] * len(sets)
+            yield {"row": batch["row"], "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                   "set_id": [int(mix(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets],
+                   "part": none, "counts": none}
+        if counts.any():
+            none = [None] * LEVEL_RANGES
+            yield {"row": none, "doc_id": none, "n_shingles": none, "set_id": none} | slot_counts(counts)
+
+    # One pass over the texts gives a row per document and, after them, the task's counts.
+    described = materialize(map_stream(
+        numbered, describe, "row long, doc_id long, n_shingles long, set_id long, part int, counts binary"), "jaccard")
+    rows = described.where("row is not null").select("row", "doc_id", "n_shingles", "set_id")
+    levels = shingle_levels(described.where("part is not null").select("part", "counts"))
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = connected(candidate_links(numbered, shingles, percent, size))
+    groups = connected(candidate_links(numbered, levels, shingles, percent, size))
 
-    # Equal sets always lie in one group; the first row of each takes part in the search.
+    # Equal sets share all keys; the first row of each takes part in the search.
     firsts = materialize(rows.groupBy("set_id").agg(F.min("row").alias("row")).join(
         groups.withColumnRenamed("node", "row"), "row"), "jaccard")
     sizes = firsts.groupBy("root").agg(F.count("*").alias("sets")).where("sets > 1")
