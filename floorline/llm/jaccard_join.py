@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -17,6 +15,7 @@ from floorline.llm.batches import free_name, map_stream, read_table
 from floorline.llm.components import connected
 from floorline.llm.hashing import WordHashes, lower_words, mix
 from floorline.session import materialize
+from floorline.sources.marks import marked, marks_of
 
 SHINGLE_WORDS = 3
 PERCENT = 90
@@ -44,6 +43,11 @@ def shingle_set(words: list[bytes], hashes: WordHashes, size: int = SHINGLE_WORD
     return np.unique(total)
 
 
+def family(shingles: np.ndarray) -> int:
+    """A number of 40 bits that near copies mostly share: it follows from the smallest and the largest shingle."""
+    return int(mix(shingles[:1] * MULTIPLIERS[0] + shingles[-1:])[0]) >> 24
+
+
 def candidate_keys(shingles: np.ndarray, levels: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of which two different sets of the given similarity share one at least.
 
@@ -80,15 +84,15 @@ def candidate_keys(shingles: np.ndarray, levels: np.ndarray, percent: int = PERC
     return np.concatenate(keys).view("i8") if keys else np.empty(0, "i8")
 
 
-def link_equal_keys(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order with one row each, and links ``a, b`` from the other rows of a key to that one."""
+def link_equal_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order with one owner each, and links ``a, b`` from the other owners of a key to that one."""
     order = np.argsort(keys, kind="stable")
-    keys, rows = keys[order], rows[order]
+    keys, owners = keys[order], owners[order]
     first = np.concatenate([[True], keys[1:] != keys[:-1]])
-    low = rows[first][np.cumsum(first) - 1]
-    linked = rows != low
-    pairs = np.unique(np.stack([rows[linked], low[linked]], axis=1), axis=0) if linked.any() else np.empty((0, 2), "i8")
-    return keys[first], rows[first], pairs[:, 0], pairs[:, 1]
+    low = owners[first][np.cumsum(first) - 1]
+    linked = owners != low
+    pairs = np.unique(np.stack([owners[linked], low[linked]], axis=1), axis=0) if linked.any() else np.empty((0, 2), "i8")
+    return keys[first], owners[first], pairs[:, 0], pairs[:, 1]
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -121,94 +125,81 @@ def shingle_levels(counted: DataFrame) -> Broadcast:
     return counted.sparkSession.sparkContext.broadcast(levels.reshape(-1))
 
 
-def candidate_links(numbered: DataFrame, levels: Broadcast, keys: int, percent: int, size: int) -> DataFrame:
-    """Links ``a, b`` that connect all rows of ``row, text`` with a common candidate key; ``keys`` is their rough number.
+def candidate_links(texts: DataFrame, levels: Broadcast, keys: int, percent: int, size: int) -> DataFrame:
+    """Links ``a, b`` that connect the families of all texts with a common candidate key; ``keys`` is their rough number.
 
-    A task first links the rows that it holds itself and sends each key on
-    with one row, so a key common to many documents reaches the next task only
-    a few times. Keys travel in packed ranges, once.
+    Near copies share many keys, which lie in many ranges, and each range would
+    link them anew; most are of one family and need no link. A task first links
+    the families that it holds itself and sends each key on with one of them, so
+    a key common to many documents reaches the next task only a few times. Keys
+    travel in packed ranges, once.
     """
-    spark = numbered.sparkSession
+    spark = texts.sparkSession
     ranges = np.uint64(max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_AT_ONCE + 1))
     half = np.uint64(32)
 
-    def pack(rows: list[int], found: list[np.ndarray]) -> dict:
-        owners = np.repeat(np.array(rows, "i8"), [len(k) for k in found])
+    def pack(families: list[int], found: list[np.ndarray]) -> dict:
+        owners = np.repeat(np.array(families, "i8"), [len(k) for k in found])
         values, owners, a, b = link_equal_keys(np.concatenate(found).view("u8"), owners)
         place = ((values >> half) * ranges) >> half
         cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
         spans = list(zip(cuts, cuts[1:]))
-        base = rows[0]
-        return {"place": [int(place[i]) for i, _ in spans], "base": [base] * len(spans),
-                "keys": [_planes(values[i:j]) for i, j in spans],
-                "rows": [_planes((owners[i:j] - base).astype("u4")) for i, j in spans],
+        return {"place": [int(place[i]) for i, _ in spans],
+                "keys": [_planes(values[i:j]) for i, j in spans], "owners": [_planes(owners[i:j]) for i, j in spans],
                 "a": np.array_split(a, len(spans)), "b": np.array_split(b, len(spans))}
 
     def send(batches: Iterator[dict]) -> Iterator[dict]:
-        hashes, rows, found, held = WordHashes(), [], [], 0
+        hashes, families, found, held = WordHashes(), [], [], 0
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                own = candidate_keys(shingle_set(lower_words(text), hashes, size), levels.value, percent)
+            for text in batch["text"]:
+                shingles = shingle_set(lower_words(text), hashes, size)
+                own = candidate_keys(shingles, levels.value, percent)
                 if len(own):
-                    rows.append(row)
+                    families.append(family(shingles))
                     found.append(own)
                     held += len(own)
                 if held >= KEYS_AT_ONCE:
-                    yield pack(rows, found)
-                    rows, found, held = [], [], 0
+                    yield pack(families, found)
+                    families, found, held = [], [], 0
         if held:
-            yield pack(rows, found)
+            yield pack(families, found)
 
     def link(batches: Iterator[dict]) -> Iterator[dict]:
-        packs = (pack for b in batches for pack in zip(b["place"], b["base"], b["keys"], b["rows"], b["a"], b["b"]))
+        packs = (pack for b in batches for pack in zip(b["place"], b["keys"], b["owners"], b["a"], b["b"]))
         for _, group in groupby(packs, key=lambda p: p[0]):
-            _, bases, values, rows, a, b = zip(*group)
-            _, _, more_a, more_b = link_equal_keys(
-                np.concatenate([_from_planes(v, "u8") for v in values]),
-                np.concatenate([_from_planes(r, "u4").astype("i8") + base for r, base in zip(rows, bases)]))
+            _, values, owners, a, b = zip(*group)
+            _, _, more_a, more_b = link_equal_keys(np.concatenate([_from_planes(v, "u8") for v in values]),
+                                                   np.concatenate([_from_planes(o, "i8") for o in owners]))
             yield {"a": np.concatenate([*a, more_a]).astype("i8"), "b": np.concatenate([*b, more_b]).astype("i8")}
 
-    packed = map_stream(numbered.select("row", "text"), send,
-                        "place long, base long, keys binary, rows binary, a array<long>, b array<long>")
+    packed = map_stream(texts, send, "place long, keys binary, owners binary, a array<long>, b array<long>")
     return map_stream(packed.repartition("place").sortWithinPartitions("place"), link, "a long, b long")
 
 
 class InvertedLists:
-    """Which of some sets hold each shingle."""
-
-    def __init__(self, sets: dict[int, list[int]]):
-        self.sets, self.lists = sets, {}
-        for member in sorted(sets):
-            for shingle in sets[member]:
-                self.lists.setdefault(shingle, []).append(member)
-
-    def similar(self, query: list[int], percent: int) -> list[int]:
-        """Sets that share enough with ``query``.
-
-        A similar set is on at least T of the query's lists. The L longest
-        lists are left out of the merge: a set on T - L of the short ones is
-        looked up in them by binary search.
-        """
-        least = -(-percent * len(query) // 100)
-        lists = sorted((self.lists[s] for s in query if s in self.lists), key=len)
-        if len(lists) < least:
+    """Which of some sets hold each shingle: the lists of all shingles, one after the other."""
+
+    def __init__(self, sets: dict[int, np.ndarray]):
+        self.members, self.sizes = list(sets), np.array([len(s) for s in sets.values()])
+        shingles = np.concatenate(list(sets.values()))
+        order = np.argsort(shingles, kind="stable")
+        self.entries = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.shingles, self.starts, self.lengths = np.unique(shingles[order], return_index=True, return_counts=True)
+
+    def similar(self, query: np.ndarray, percent: int) -> list[int]:
+        """Sets that share enough with ``query``: those on at least T of its lists, by a count of all their entries."""
+        at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
+        at = at[self.shingles[at] == query]
+        if 100 * len(at) < percent * len(query):
             return []
-        long = min(least - 1, int(least / (0.01 * math.log2(len(lists[-1]) + 1) + 1)))
-        short, probed = lists[:len(lists) - long], lists[len(lists) - long:]
-        found = []
-        for member, run in groupby(heapq.merge(*short)):
-            shared = sum(1 for _ in run)
-            if shared < least - long:
-                continue
-            for entries in probed:
-                at = bisect_left(entries, member)
-                shared += at < len(entries) and entries[at] == member
-            if 100 * shared >= percent * (len(query) + len(self.sets[member]) - shared):
-                found.append(member)
-        return found
-
-
-def link_sets(sets: dict[int, list[int]], percent: int = PERCENT) -> list[tuple[int, int]]:
+        lengths = self.lengths[at]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)
+        shared = np.bincount(self.entries[places], minlength=len(self.members))
+        return [self.members[i] for i in np.flatnonzero(100 * shared >= percent * (len(query) + self.sizes - shared))]
+
+
+def link_sets(sets: dict[int, np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """``(set, first set)`` for each set linked, over any number of links, with an earlier one.
 
     Sets already reached leave the search; the lists are built anew whenever
@@ -216,14 +207,14 @@ def link_sets(sets: dict[int, list[int]], percent: int = PERCENT) -> list[tuple[
     more than one search.
     """
     waiting, links = dict(sorted(sets.items())), []
-    index = InvertedLists(dict(waiting))
+    index = InvertedLists(waiting) if waiting else None
     while waiting:
         first, shingles = next(iter(waiting.items()))
         del waiting[first]
         reached = [shingles]
         while reached and waiting:
-            if 2 * len(waiting) < len(index.sets):
-                index = InvertedLists(dict(waiting))
+            if 2 * len(waiting) < len(index.members):
+                index = InvertedLists(waiting)
             for member in index.similar(reached.pop(), percent):
                 if member in waiting:
                     reached.append(waiting.pop(member))
@@ -238,7 +229,7 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
     shared; ``component_id`` is the smallest doc_id reachable over links, and
     ``root`` tells groups apart where ids repeat. Texts without words link with
     nothing and have no root. Equal sets are searched once. Sets that
-    share a key gather in candidate groups, whose sets are then compared by
+    share a key or a family gather in candidate groups, whose sets are then compared by
     T-occurrence search; null ids take part, and a group of them alone has a
     null component_id.
     """
@@ -252,29 +243,33 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
                 np.add.at(counts, shingles >> LEVEL_SHIFT, 1)
             none = [None] * len(sets)
             yield {"row": batch["row"], "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+                   "family": [family(s) if len(s) else None for s in sets],
                    "set_id": [int(mix(s).sum(dtype="u8").view("i8")) if len(s) else None for s in sets],
                    "part": none, "counts": none}
         if counts.any():
             none = [None] * LEVEL_RANGES
-            yield {"row": none, "doc_id": none, "n_shingles": none, "set_id": none} | slot_counts(counts)
+            yield {"row": none, "doc_id": none, "n_shingles": none, "family": none, "set_id": none} | slot_counts(counts)
 
     # One pass over the texts gives a row per document and, after them, the task's counts.
     described = materialize(map_stream(
-        numbered, describe, "row long, doc_id long, n_shingles long, set_id long, part int, counts binary"), "jaccard")
-    rows = described.where("row is not null").select("row", "doc_id", "n_shingles", "set_id")
+        numbered, describe, "row long, doc_id long, n_shingles long, family long, set_id long, part int, counts binary"), "jaccard")
+    rows = described.where("row is not null").select("row", "doc_id", "n_shingles", "family", "set_id")
     levels = shingle_levels(described.where("part is not null").select("part", "counts"))
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = connected(candidate_links(numbered, levels, shingles, percent, size))
+    groups = connected(candidate_links(numbered.select("text"), levels, shingles, percent, size))
 
     # Equal sets share all keys; the first row of each takes part in the search.
-    firsts = materialize(rows.groupBy("set_id").agg(F.min("row").alias("row")).join(
-        groups.withColumnRenamed("node", "row"), "row"), "jaccard")
+    firsts = materialize(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min("row").alias("row"), F.min("family").alias("family")).join(groups, F.col("family") == F.col("node"), "left")
+        .select("row", "set_id", F.coalesce("root", "family").alias("root")), "jaccard")
     sizes = firsts.groupBy("root").agg(F.count("*").alias("sets")).where("sets > 1")
     blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    chosen = firsts.join(sizes, "root").select("row", "set_id", "root", blocks.alias("blocks"))
+    chosen = materialize(firsts.join(sizes, "root").select("row", "set_id", "root", blocks.alias("blocks")), "jaccard")
+    # Only texts that may take part are shuffled.
+    texts = marked(numbered.select("row", "text"), marks_of(chosen, F.col("row")), F.col("row"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # A set meets every block of its group once, in the task of the two blocks.
-    dealt = (numbered.select("row", "text").join(chosen, "row")
+    dealt = (texts.join(chosen, "row")
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "text")
              .repartition("root", "i", "j").sortWithinPartitions("root", "i", "j"))
@@ -284,7 +279,7 @@ def similar_groups(df: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WO
         members = ((task, set_id, text) for b in batches
                    for *task, set_id, text in zip(b["root"], b["i"], b["j"], b["set_id"], b["text"]))
         for _, group in groupby(members, key=lambda m: m[0]):
-            links = link_sets({set_id: shingle_set(lower_words(text), hashes, size).tolist()
+            links = link_sets({set_id: shingle_set(lower_words(text), hashes, size)
                                for _, set_id, text in group}, percent)
             if links:
                 yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
