@@ -26,6 +26,8 @@ LEVEL_SHIFT = np.uint64(64 - LEVEL_BITS)
 LEVEL_RANGES = 32
 # Sets searched together; larger groups are searched in pairs of such blocks.
 BLOCK_SETS = 1000
+# Entries of inverted lists counted at once.
+ENTRIES_AT_ONCE = 500_000
 # Keys that a task sorts at once, before the shuffle and after it.
 KEYS_AT_ONCE = 4_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -192,10 +194,12 @@ class InvertedLists:
         at = at[self.shingles[at] == query]
         if 100 * len(at) < percent * len(query):
             return []
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        places = np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)
-        shared = np.bincount(self.entries[places], minlength=len(self.members))
+        shared = np.zeros(len(self.members), "i8")
+        for part in np.array_split(at, min(len(at), self.lengths[at].sum() // ENTRIES_AT_ONCE + 1)):
+            lengths = self.lengths[part]
+            ends = np.cumsum(lengths)
+            places = np.arange(ends[-1]) + np.repeat(self.starts[part] - ends + lengths, lengths)
+            shared += np.bincount(self.entries[places], minlength=len(self.members))
         return [self.members[i] for i in np.flatnonzero(100 * shared >= percent * (len(query) + self.sizes - shared))]
 
 
